@@ -9,8 +9,8 @@ a large cluster:
   is spread by the distinct value, not by the hot key;
 * review/log reports never materialise the many-to-many pairs: each side is first reduced to
   one row per review id (and group), and pair counts are products of the two sides' counts;
-* top-k lists use a two-stage ranking (within hash buckets, then across the survivors), so no
-  task ever holds a whole group;
+* top-k lists are row_number filters, which Spark turns into a partial top-k below the shuffle,
+  so no task ever receives a whole group;
 * approximate answers use mergeable sketches (HyperLogLog++, Greenwald-Khanna).
 """
 
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from stagewright.functions.text import positive_review, words_for_counting
 
 AMOUNT_TYPE = "decimal(38,3)"
-TOP_K_BUCKETS = 64
 
 
 def line_amount(quantity: str = "quantity", unit_price: str = "unit_price") -> Column:
@@ -96,23 +95,15 @@ def top_k(
     order: Sequence[Column],
     k: int,
     group: Sequence[str] = (),
-    spread_by: str | None = None,
-    buckets: int = TOP_K_BUCKETS,
     rank_col: str = "rank",
 ) -> DataFrame:
     """The first ``k`` rows per group in ``order``, numbered 1..k in ``rank_col``.
 
-    Rows are first ranked within (group, hash bucket of ``spread_by``) and only each bucket's
-    top ``k`` survive; the final ranking then sees at most ``k x buckets`` rows per group. A
-    group's true top ``k`` always survives the first stage, so the result is exact.
+    A row_number filter lets Spark plan a partial ``WindowGroupLimit`` before the shuffle:
+    every task forwards at most ``k`` rows per group, so no task ever receives a whole group.
     """
-    group_cols = [F.col(g) for g in group]
-    if spread_by is not None:
-        bucket = F.pmod(F.hash(F.col(spread_by)), F.lit(buckets))
-        w1 = Window.partitionBy(*group_cols, bucket).orderBy(*order)
-        df = df.withColumn("_r1", F.row_number().over(w1)).filter(F.col("_r1") <= k).drop("_r1")
-    w2 = Window.partitionBy(*group_cols).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w2)).filter(F.col(rank_col) <= k)
+    w = Window.partitionBy(*[F.col(g) for g in group]).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
 def top_products_by_quantity(purchases: DataFrame, k: int = 10) -> DataFrame:
@@ -124,7 +115,6 @@ def top_products_by_quantity(purchases: DataFrame, k: int = 10) -> DataFrame:
         per_code,
         [F.col("units").desc_nulls_last(), F.col("stock_code").asc_nulls_last()],
         k,
-        spread_by="stock_code",
     )
     return ranked.select(F.col("rank").cast("int"), "stock_code", "units", "lines")
 
@@ -206,8 +196,12 @@ def _word_units(reviews: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
             lambda w: F.struct(w.alias("word"), F.lit(0).alias("occ"), F.lit(1).alias("rev")),
         ),
     )
-    return reviews.select(*extra, F.explode(units).alias("u")).select(
-        *[e for e in extra], "u.word", "u.occ", "u.rev"
+    # explode_outer + a null filter: a plain explode makes the optimizer add a "non-empty array"
+    # filter that would tokenize every review a second time.
+    return (
+        reviews.select(*extra, F.explode_outer(units).alias("u"))
+        .filter(F.col("u").isNotNull())
+        .select(*extra, "u.word", "u.occ", "u.rev")
     )
 
 
@@ -226,10 +220,15 @@ def word_counts(reviews: DataFrame) -> DataFrame:
 
 def top_words_by_sentiment(reviews: DataFrame, k: int = 20) -> DataFrame:
     """For positive (1) and other (0) reviews, the ``k`` most frequent words, ranked."""
-    flag = positive_review("review_str").alias("positive_review")
-    words = words_for_counting("review_str")
+    # Flag and word list are computed per review below the explode; written in the same select
+    # as the generator, the flag would be recomputed for every word of the review.
+    per_review = reviews.select(
+        positive_review("review_str").alias("positive_review"),
+        words_for_counting("review_str").alias("words"),
+    )
     counts = (
-        reviews.select(flag, F.explode(words).alias("word"))
+        per_review.select("positive_review", F.explode_outer("words").alias("word"))
+        .filter(F.col("word").isNotNull())
         .groupBy("positive_review", "word")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
@@ -238,7 +237,6 @@ def top_words_by_sentiment(reviews: DataFrame, k: int = 20) -> DataFrame:
         [F.col("occurrences").desc(), F.col("word").asc()],
         k,
         group=("positive_review",),
-        spread_by="word",
     )
     return ranked.select("positive_review", F.col("rank").cast("int"), "word", "occurrences")
 
