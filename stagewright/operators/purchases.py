@@ -92,13 +92,19 @@ def first_failure(fits: list[ColumnFit]) -> Column:
 def coerce_to_schema(kept: DataFrame, formats=INVOICE_DATE_FORMATS) -> DataFrame:
     """Type raw purchase rows to the table's columns; one value that does not fit fails the job.
 
-    The check is part of every output column, so no projection downstream can drop it.
+    Typed values are computed once, in their own projection, next to a flag for "present but
+    not typed"; the check then reads those columns. The check is part of every output column,
+    so no projection downstream can drop it.
     """
     fits = column_fits(kept, formats)
-    failure = first_failure(fits)
+    typed = positional(kept).select(
+        *[f.typed.alias(f.name) for f in fits],
+        *[(~f.fits).alias(f"_bad_{f.name}") for f in fits],
+    )
+    failure = F.coalesce(*[F.when(F.col(f"_bad_{f.name}"), F.lit(f.name)) for f in fits])
     guard = F.raise_error(F.concat(F.lit("purchase value does not fit table column "), failure))
-    return positional(kept).select(
-        *[F.when(failure.isNull(), f.typed).otherwise(guard).alias(f.name) for f in fits]
+    return typed.select(
+        *[F.when(failure.isNull(), F.col(f.name)).otherwise(guard).alias(f.name) for f in fits]
     )
 
 
