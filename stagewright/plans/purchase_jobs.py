@@ -7,6 +7,9 @@
 * ``user_purchase_export``: stages customer_id, quantity and unit_price of the whole table, as
   uncompressed CSV with a header.
 * ``purchase_load_and_export``: the chain; the export runs only after the load succeeded.
+* ``user_purchase_jdbc_load`` / ``user_purchase_jdbc_export``: the same load and export with the
+  table in a relational database reached over JDBC. The load checks every row before it writes
+  anything, and publishes the rows in one database transaction.
 
 There is no temporary file on a single machine and no row-by-row client: the raw file is read
 in parallel, typed by expressions and appended by the cluster.
@@ -19,7 +22,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from stagewright.operators.purchases import load_ready_rows
+from stagewright.operators.purchases import load_ready_rows, load_violations
+from stagewright.sources import jdbc
 from stagewright.schemas import EXPORT_COLUMNS, INVOICE_DATE_FORMATS
 from stagewright.sources.csv import export_csv, read_raw_purchases
 from stagewright.sources.staging import ERROR_IF_EXISTS
@@ -83,6 +87,38 @@ def purchase_load_and_export(
     return result
 
 
+def user_purchase_jdbc_load(
+    spark: SparkSession,
+    csv_path: str,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    multi_line: bool = True,
+) -> None:
+    """Load the raw purchase CSV into a database table: validate every row, then append all
+    rows in one transaction."""
+    jdbc.create_purchase_table(spark, url, table, properties)
+    raw = read_raw_purchases(spark, csv_path, multi_line)
+    misfit = load_violations(raw).select("failed_column").limit(1).collect()
+    if misfit:
+        raise ValueError(f"purchase value does not fit table column {misfit[0][0]}; nothing stored")
+    jdbc.append_all_or_nothing(load_ready_rows(raw), url, table, properties)
+
+
+def user_purchase_jdbc_export(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    output_path: str,
+    num_partitions: int = 8,
+    properties: dict[str, str] | None = None,
+    mode: str = ERROR_IF_EXISTS,
+) -> None:
+    """Read the whole database table in parallel customer_id ranges; stage three columns as CSV."""
+    rows = jdbc.read_ranges(spark, url, table, "customer_id", num_partitions, properties)
+    export_csv(rows.select(*EXPORT_COLUMNS), output_path, mode)
+
+
 def _main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Load raw purchases and stage the export.")
     parser.add_argument("--csv_file", required=True)
