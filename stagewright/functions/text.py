@@ -85,5 +85,9 @@ def positive_review(
 
 
 def words_for_counting(text: Column | str, stop_words: Iterable[str] = ENGLISH_STOP_WORDS) -> Column:
-    """Tokens after stop-word removal, without empty tokens: the unit of word statistics."""
-    return F.filter(remove_stop_words(tokenize(text), stop_words), lambda t: t != F.lit(""))
+    """Tokens after stop-word removal, without empty tokens: the unit of word statistics.
+
+    Tokens are already lower-case, so one filter pass tests both conditions.
+    """
+    words = sorted({w.lower() for w in stop_words})
+    return F.filter(tokenize(text), lambda t: (t != F.lit("")) & ~t.isin(words))

@@ -186,35 +186,21 @@ def customer_review_summary(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _word_units(reviews: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
-    """One row per (row, word): occurrences of the word in the row and a 1 for the row."""
-    words = words_for_counting("review_str")
-    units = F.concat(
-        F.transform(words, lambda w: F.struct(w.alias("word"), F.lit(1).alias("occ"), F.lit(0).alias("rev"))),
-        F.transform(
-            F.array_distinct(words),
-            lambda w: F.struct(w.alias("word"), F.lit(0).alias("occ"), F.lit(1).alias("rev")),
-        ),
-    )
-    # explode_outer + a null filter: a plain explode makes the optimizer add a "non-empty array"
-    # filter that would tokenize every review a second time.
-    return (
-        reviews.select(*extra, F.explode_outer(units).alias("u"))
-        .filter(F.col("u").isNotNull())
-        .select(*extra, "u.word", "u.occ", "u.rev")
-    )
-
-
 def word_counts(reviews: DataFrame) -> DataFrame:
     """Per word (after stop-word removal, empty tokens ignored): occurrences and reviews.
 
-    Each review contributes its words once per occurrence and once per distinct word, in one
-    exploded stream, so a single aggregation (with map-side combine) yields both counts.
+    Each review's words are sorted, so repeats of a word sit next to each other; after one
+    explode every word carries a 1 when it is its first copy in the review. A single
+    aggregation (with map-side combine) then yields both counts, with no per-row shuffle.
     """
-    return (
-        _word_units(reviews)
-        .groupBy("word")
-        .agg(F.sum("occ").cast("bigint").alias("occurrences"), F.sum("rev").cast("bigint").alias("reviews"))
+    per_review = reviews.select(F.array_sort(words_for_counting("review_str")).alias("w"))
+    exploded = per_review.select(F.posexplode_outer("w").alias("pos", "word"), "w").filter(
+        F.col("word").isNotNull()
+    )
+    first = (F.col("pos") == 0) | (F.element_at("w", F.col("pos")) != F.col("word"))
+    return exploded.groupBy("word").agg(
+        F.count(F.lit(1)).alias("occurrences"),
+        F.count(F.when(first, F.lit(1))).alias("reviews"),
     )
 
 
