@@ -1,7 +1,7 @@
 """Review and activity-log queries, each a function of (spark, raw-layer folder).
 
 Queries that only touch review text have a DuckDB statement beside them stating the same
-result; queries over XML fields are checked against a reference XML parser in the tests.
+result; queries over XML fields are checked against Python's ElementTree in the tests.
 """
 
 from __future__ import annotations

@@ -82,9 +82,8 @@ EXPORT_COLUMNS = ("customer_id", "quantity", "unit_price")
 INVOICE_DATE_FORMATS = ("M/d/yyyy H:mm", "yyyy-MM-dd HH:mm:ss")
 EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-# Text that the raw purchase files use for a missing value. These are the default
-# missing-value markers of the pandas 1.3 CSV reader the original load used; matching is
-# exact and case-sensitive.
+# Text that the raw purchase files use for a missing value: the default missing-value markers
+# of the pandas 1.3 CSV reader. Matching is exact and case-sensitive.
 MISSING_VALUE_TOKENS = (
     "",
     "#N/A",

@@ -44,7 +44,7 @@ MALFORMED = [
 ]
 
 
-def _reference(doc):
+def _elementtree_fields(doc):
     """The six fields as ElementTree reads them: first match's text, '' as None."""
     if doc is None:
         return [None] * 6
@@ -96,7 +96,7 @@ def test_whole_table_matches_elementtree(spark, odd, table):
     wellformed_ids = set()
     for r in rows:
         try:
-            expected.append((r.id_review, *_reference(r.log)))
+            expected.append((r.id_review, *_elementtree_fields(r.log)))
             wellformed_ids.add(r.id_review)
         except ET.ParseError:
             continue
