@@ -79,9 +79,20 @@ def paths_schema(paths: Iterable[str], with_corrupt: bool = False) -> str:
     return ddl
 
 
+_ROOT_NAME = r"^\s*(?:<\?[\s\S]*?\?>\s*|<!--[\s\S]*?-->\s*|<!DOCTYPE[^>]*>\s*)*<([A-Za-z_][\w.:-]*)"
+
+
 def well_formed_tail(xml: Column | str) -> Column:
-    """False when something other than comments or whitespace follows the root element."""
-    return _col(xml).rlike(WELL_FORMED_TAIL)
+    """False when something other than comments or whitespace follows the root element.
+
+    The usual document ends with its root's closing tag, which a suffix test confirms; only
+    other documents pay for the full regular expression.
+    """
+    x = _col(xml)
+    root = F.regexp_extract(x, _ROOT_NAME, 1)
+    trimmed = F.btrim(x, F.lit(" \t\n\r"))
+    closes_root = (root != F.lit("")) & trimmed.endswith(F.concat(F.lit("</"), root, F.lit(">")))
+    return F.when(closes_root, F.lit(True)).otherwise(x.rlike(WELL_FORMED_TAIL))
 
 
 def parse_paths(xml: Column | str, paths: Iterable[str], mode: str = FAILFAST) -> Column:
@@ -118,19 +129,14 @@ def is_malformed(parsed: Column) -> Column:
 
 
 def _first_below(struct_col: Column, parts: Sequence[str]) -> Column:
+    # Reading a field through an array of structs gives the array of its values; dropping the
+    # children that lack the element and flattening keeps document order.
     arr = struct_col.getField(parts[0])
     for name in parts[1:]:
-        arr = F.flatten(F.filter(F.transform(arr, _field_getter(name)), lambda a: a.isNotNull()))
+        arr = F.flatten(F.array_compact(arr.getField(name)))
     return F.nullif(F.get(arr, 0), F.lit(""))
 
 
-def _field_getter(name: str):
-    def get(s: Column) -> Column:
-        return s.getField(name)
-
-    return get
-
-
 def first_text(parsed: Column, path: str) -> Column:
     """Text of the first element at ``path`` below the root of a parsed document, or null."""
     return _first_below(parsed, _split(path))
