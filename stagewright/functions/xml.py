@@ -4,7 +4,8 @@ Each document is parsed once into a struct whose schema lists only the wanted pa
 element along a path is read as an array, so repeated elements keep document order; a field is
 the first value found across all children of the root, in document order. The root's own name is
 never checked. Text is not trimmed, entities are decoded and CDATA reads as text; attributes are
-ignored. A missing element, or an empty first match, gives null.
+ignored. A missing element, or an empty first match, gives null. An element that holds child
+elements gives the text before its first child.
 
 Spark's XML reader tolerates content after the root element, which is not well-formed XML. A
 regular expression over the raw text closes that gap, so a document counts as well-formed only
@@ -137,14 +138,31 @@ def _first_below(struct_col: Column, parts: Sequence[str]) -> Column:
     return F.nullif(F.get(arr, 0), F.lit(""))
 
 
-def first_text(parsed: Column, path: str) -> Column:
-    """Text of the first element at ``path`` below the root of a parsed document, or null."""
-    return _first_below(parsed, _split(path))
+def _text_before_child(xml: Column, parts: Sequence[str]) -> Column:
+    # XPath over the raw document: the first element at the path, then its text nodes that no
+    # child element precedes; the first of them is the text before any child.
+    steps = "/".join(parts)
+    expr = f"(/*/{steps})[1]/text()[not(preceding-sibling::*)]"
+    return F.nullif(F.xpath_string(xml, F.lit(expr)), F.lit(""))
+
+
+def first_text(parsed: Column, path: str, xml: Column | str | None = None) -> Column:
+    """Text of the first element at ``path`` below the root of a parsed document, or null.
+
+    Spark's XML reader gives the inner markup of an element that holds child elements. When
+    the raw document ``xml`` is given, such a value (it contains '<') is replaced by the text
+    before the first child, read with XPath; only those rare rows pay for a second parse.
+    """
+    parts = _split(path)
+    value = _first_below(parsed, parts)
+    if xml is None:
+        return value
+    return F.when(value.contains("<"), _text_before_child(_col(xml), parts)).otherwise(value)
 
 
 def xml_first_text(xml: Column | str, path: str, mode: str = FAILFAST) -> Column:
     """Text of the first element at ``path`` (relative to the root) of each XML document."""
-    return first_text(parse_paths(xml, [path], mode), path)
+    return first_text(parse_paths(xml, [path], mode), path, xml)
 
 
 def log_paths() -> list[str]:
@@ -156,10 +174,10 @@ def parse_log(xml: Column | str, mode: str = FAILFAST) -> Column:
     return parse_paths(xml, log_paths(), mode)
 
 
-def log_info(parsed: Column) -> Column:
+def log_info(parsed: Column, xml: Column | str | None = None) -> Column:
     """Struct of the six log fields (all text) from a parsed activity document."""
     return F.struct(
-        *[first_text(parsed, f"log/{element}").alias(name) for name, element in LOG_FIELDS]
+        *[first_text(parsed, f"log/{element}", xml).alias(name) for name, element in LOG_FIELDS]
     )
 
 
@@ -168,4 +186,4 @@ def xml_to_struct(xml: Column | str, mode: str = FAILFAST) -> Column:
 
     A null document gives a struct of nulls.
     """
-    return log_info(parse_log(xml, mode))
+    return log_info(parse_log(xml, mode), xml)

@@ -25,8 +25,8 @@ _DOC = "_doc"
 
 def with_log_info(logs: DataFrame, mode: str = FAILFAST, xml: str = "log") -> DataFrame:
     """id_review plus ``info``: struct of the six text fields of each document."""
-    parsed = logs.select("id_review", parse_log(xml, mode).alias(_DOC))
-    return parsed.select("id_review", log_info(F.col(_DOC)).alias("info"))
+    parsed = logs.select("id_review", xml, parse_log(xml, mode).alias(_DOC))
+    return parsed.select("id_review", log_info(F.col(_DOC), F.col(xml)).alias("info"))
 
 
 def flatten_struct(df: DataFrame, struct: str = "info", keep: tuple[str, ...] = ("id_review",)) -> DataFrame:
@@ -63,7 +63,7 @@ def parse_logs_permissive(logs: DataFrame) -> DataFrame:
         "id_review",
         "log",
         F.coalesce(is_malformed(F.col(_DOC)), F.lit(False)).alias("malformed"),
-        log_info(F.col(_DOC)).alias("info"),
+        log_info(F.col(_DOC), F.col("log")).alias("info"),
     )
 
 

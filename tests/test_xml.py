@@ -31,6 +31,10 @@ OS_CASES = [
     ("<r><log><os><![CDATA[x<y]]></os></log></r>", "x<y"),
     ('<?xml version="1.0"?>\n<r>\n  <log><logDate>1</logDate></log>\n  <log><os>z</os></log>\n</r>\n', "z"),
     ("<r><log><os>  </os></log></r>", "  "),
+    ("<r><log><os>pre<b>in</b>post</os></log></r>", "pre"),
+    ("<r><log><os><b>in</b>post</os></log></r>", None),
+    ("<r><log><os>a&lt;b</os></log></r>", "a<b"),
+    ("<r><log><os>x&amp;y<i/>z</os><os>no</os></log></r>", "x&y"),
     (None, None),
 ]
 
