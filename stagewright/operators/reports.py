@@ -9,6 +9,7 @@ a large cluster:
   is spread by the distinct value, not by the hot key;
 * review/log reports never materialise the many-to-many pairs: each side is first reduced to
   one row per review id (and group), and pair counts are products of the two sides' counts;
+  the one report that must list the pairs salts its hot review ids over many tasks;
 * top-k lists are row_number filters, which Spark turns into a partial top-k below the shuffle,
   so no task ever receives a whole group;
 * approximate answers use mergeable sketches (HyperLogLog++, Greenwald-Khanna).
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagewright.functions.text import positive_review, words_for_counting
+from stagewright.operators.joins import pairs_join
 
 AMOUNT_TYPE = "decimal(38,3)"
 
@@ -260,17 +262,25 @@ def sentiment_by_log_field(reviews: DataFrame, staged_logs: DataFrame, field: st
     )
 
 
-def review_log_pairs(reviews: DataFrame, staged_logs: DataFrame) -> DataFrame:
-    """Every review row with every log row of the same review id (inner equi-join)."""
+def review_log_pairs(
+    reviews: DataFrame,
+    staged_logs: DataFrame,
+    log_ids: DataFrame | None = None,
+    min_hot_rows: int = 100_000,
+) -> DataFrame:
+    """Every review row with every log row of the same review id (inner equi-join).
+
+    Review ids with very many log rows are spread over several tasks (see ``pairs_join``);
+    ``log_ids`` is a cheap source of the logs' review ids for finding them.
+    """
     flagged = reviews.filter(F.col("id_review").isNotNull()).select(
         "id_review", "cid", positive_review("review_str").alias("positive_review")
     )
     logs = staged_logs.filter(F.col("id_review").isNotNull()).select(
         "id_review", "log_date", "device", "location", "os"
     )
-    return flagged.join(logs, "id_review", "inner").select(
-        "id_review", "cid", "positive_review", "log_date", "device", "location", "os"
-    )
+    pairs = pairs_join(flagged, logs, "id_review", log_ids, min_hot_rows=min_hot_rows)
+    return pairs.select("id_review", "cid", "positive_review", "log_date", "device", "location", "os")
 
 
 def orphan_logs(logs: DataFrame, reviews: DataFrame) -> DataFrame:

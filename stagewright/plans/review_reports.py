@@ -176,7 +176,10 @@ GROUP BY id_review
 
 
 def review_log_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.review_log_pairs(_reviews(spark, data_dir), staged_logs(spark, data_dir))
+    logs = _logs(spark, data_dir)
+    return reports.review_log_pairs(
+        _reviews(spark, data_dir), log_ops.stage_logs(logs), log_ids=logs.select("id_review")
+    )
 
 
 def _sentiment_by(field: str):

@@ -149,3 +149,19 @@ def test_quantiles_rank_bound(spark, folder):
         ranks = [i + 1 for i, v in enumerate(prices) if v == r.unit_price]
         assert ranks, "answer must be a value present in the data"
         assert min(abs(k - r.p * n) for k in ranks) <= 0.01 * n
+
+
+def test_pairs_join_salts_hot_keys(spark):
+    from stagewright.operators.joins import pairs_join
+
+    # Made-up rows: key "hot" holds most right rows (with repeats), "cold" a few, None never joins.
+    left = spark.createDataFrame(
+        [("hot", "L1"), ("hot", "L2"), ("cold", "L3"), (None, "L4"), ("none", "L5")], "k string, l string"
+    )
+    right_rows = [("hot", f"R{i % 37}") for i in range(500)] + [("cold", "C1"), ("cold", "C1"), (None, "N")]
+    right = spark.createDataFrame(right_rows, "k string, r string")
+    got = sorted(tuple(r) for r in pairs_join(left, right, "k", min_hot_rows=50, buckets=7).collect())
+    expected = sorted(
+        (k, lv, rv) for k, lv in [("hot", "L1"), ("hot", "L2"), ("cold", "L3")] for k2, rv in right_rows if k2 == k
+    )
+    assert got == expected
