@@ -290,6 +290,13 @@ def orphan_logs(logs: DataFrame, reviews: DataFrame) -> DataFrame:
     return per_id.join(review_ids, "id_review", "left_anti")
 
 
+def reviews_without_logs(reviews: DataFrame, logs: DataFrame) -> DataFrame:
+    """Per review id matching no log review id (null ids included): number of review rows."""
+    per_id = reviews.groupBy("id_review").agg(F.count(F.lit(1)).alias("review_rows"))
+    log_ids = logs.select("id_review").filter(F.col("id_review").isNotNull()).distinct()
+    return per_id.join(log_ids, "id_review", "left_anti")
+
+
 def activity_by_day(staged_logs: DataFrame) -> DataFrame:
     """Per log_date (null is a group): log rows and distinct non-null review ids."""
     per_id = staged_logs.groupBy("log_date", "id_review").agg(F.count(F.lit(1)).alias("n"))

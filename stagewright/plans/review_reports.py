@@ -175,6 +175,17 @@ GROUP BY id_review
 """
 
 
+def reviews_without_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.reviews_without_logs(_reviews(spark, data_dir).select("id_review"), _logs(spark, data_dir))
+
+
+REVIEWS_WITHOUT_LOGS_SQL = """
+SELECT id_review, count(*) AS review_rows FROM movie_review m
+WHERE NOT EXISTS (SELECT 1 FROM log_review l WHERE l.id_review = m.id_review)
+GROUP BY id_review
+"""
+
+
 def review_log_join(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = _logs(spark, data_dir)
     return reports.review_log_pairs(

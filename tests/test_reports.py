@@ -33,6 +33,7 @@ CASES = [
     ("word_counts", rr.word_counts, rr.WORD_COUNTS_SQL),
     ("top_words_by_sentiment", rr.top_words_by_sentiment, rr.TOP_WORDS_BY_SENTIMENT_SQL),
     ("orphan_review_logs", rr.orphan_review_logs, rr.ORPHAN_REVIEW_LOGS_SQL),
+    ("reviews_without_logs", rr.reviews_without_logs, rr.REVIEWS_WITHOUT_LOGS_SQL),
 ]
 
 
