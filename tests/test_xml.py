@@ -35,6 +35,10 @@ OS_CASES = [
     ("<r><log><os><b>in</b>post</os></log></r>", None),
     ("<r><log><os>a&lt;b</os></log></r>", "a<b"),
     ("<r><log><os>x&amp;y<i/>z</os><os>no</os></log></r>", "x&y"),
+    ("<r><log><os>a</os></log></r>\n<!-- trailing comment -->\n", "a"),
+    ("<!DOCTYPE r>\n<r><log><os>d</os></log></r>", "d"),
+    ('<?xml version="1.0"?><r><log><os>p</os></log></r><?done?>', "p"),
+    ("<r/>", None),
     (None, None),
 ]
 
