@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stagewright.schemas import purchase_table_ddl_columns
+from stagewright.sources.staging import path_exists
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -57,11 +58,38 @@ def scan_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
+class InterruptedWriteError(RuntimeError):
+    """The table folder holds uncommitted files of an earlier write that never finished."""
+
+
+def table_location(spark: SparkSession, table: str) -> str | None:
+    """The storage folder of a file-based catalog table (None when the catalog names none)."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter(F.col("col_name") == "Location")
+    found = rows.select("data_type").collect()
+    return found[0][0] if found else None
+
+
+def check_no_interrupted_write(spark: SparkSession, table: str) -> None:
+    """Refuse to append while an earlier write's uncommitted files sit in the table folder.
+
+    A job that was cancelled or failed cleans up after itself; a driver that died mid-write
+    leaves its task output under ``_temporary``, where the next write's commit would pick it
+    up. Nothing is deleted here: those files need a person to look at them.
+    """
+    location = table_location(spark, table)
+    if location and path_exists(spark, f"{location.rstrip('/')}/_temporary"):
+        raise InterruptedWriteError(
+            f"{location}/_temporary holds files of an interrupted write; "
+            "check and remove them before loading into this table again"
+        )
+
+
 def append_by_position(df: DataFrame, table: str) -> int:
     """Append ``df`` to ``table``, the i-th column into the i-th table column; all or nothing.
 
     Returns the number of rows stored, counted while writing (no second pass).
     """
+    check_no_interrupted_write(df.sparkSession, table)
     seen = Observation()
     counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
     counted.write.insertInto(table, overwrite=False)
