@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from stagewright.schemas import INVOICE_DATE_FORMATS, LOG_DATE_FORMAT, MISSING_VALUE_TOKENS
 
-INT_MIN = -(2**31)
-INT_MAX = 2**31 - 1
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
