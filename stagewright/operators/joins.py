@@ -1,64 +1,73 @@
 """Equi-joins that must emit every pair, made safe for hot keys.
 
 When one key holds a large share of a side (one review id with millions of log rows, say), a
-plain shuffle join sends all its rows to one task. ``pairs_join`` finds the hot keys of the
-``right`` side first: keys with at least ``min_hot_rows`` rows, at most ``max_hot_keys`` of them
-(the most frequent), so the set it broadcasts has a fixed bound. Right rows of a hot key are
-spread over ``buckets`` salt values by a hash of the whole row (deterministic, so a retried task
-gives the same split); left rows of a hot key are copied once per salt value. Every pair is then
-produced exactly once, by one of ``buckets`` tasks instead of a single one. Other keys join as
-usual on salt 0.
+plain shuffle join sends all its rows to one task. ``pairs_join`` first finds the hot keys of
+each side: keys with at least ``min_hot_rows`` rows, at most ``max_hot_keys`` per side (the most
+frequent), so the set it broadcasts has a fixed bound. For a hot key, the side holding more of
+its rows is spread over ``buckets`` salt values by a hash of the whole row (deterministic, so a
+retried task gives the same split), and the other side's rows of that key are copied once per
+salt value. Every pair is then produced exactly once, by one of ``buckets`` tasks instead of a
+single one. Other keys join as usual on salt 0.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALT = "_salt"
-_HOT = "_hot"
+_SPREAD_LEFT = "_spread_left"
+_SPREAD_RIGHT = "_spread_right"
 
 
-def hot_keys(keys: DataFrame, key: str, min_hot_rows: int, max_hot_keys: int) -> DataFrame:
+def hot_keys(keys: DataFrame, key: str, min_hot_rows: int, max_hot_keys: int, count_col: str) -> DataFrame:
     """The most frequent keys holding at least ``min_hot_rows`` rows (at most ``max_hot_keys``)."""
-    counts = keys.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    counts = keys.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
     return (
-        counts.filter(F.col("_n") >= min_hot_rows)
-        .orderBy(F.col("_n").desc(), F.col(key))
+        counts.filter(F.col(count_col) >= min_hot_rows)
+        .orderBy(F.col(count_col).desc(), F.col(key))
         .limit(max_hot_keys)
-        .select(key, F.lit(True).alias(_HOT))
     )
 
 
+def _salted(df: DataFrame, hot: DataFrame, key: str, spread: str, copy: str, buckets: int) -> DataFrame:
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    all_salts = F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint"))
+    salts: Column = (
+        F.when(F.coalesce(F.col(spread), F.lit(False)), F.array(F.pmod(row_hash, F.lit(buckets))))
+        .when(F.coalesce(F.col(copy), F.lit(False)), all_salts)
+        .otherwise(F.array(F.lit(0).cast("bigint")))
+    )
+    joined = df.join(hot, key, "left")
+    return joined.withColumn(_SALT, F.explode(salts)).drop(_SPREAD_LEFT, _SPREAD_RIGHT)
+
+
 def pairs_join(
     left: DataFrame,
     right: DataFrame,
     key: str,
     right_keys: DataFrame | None = None,
+    left_keys: DataFrame | None = None,
     min_hot_rows: int = 100_000,
     max_hot_keys: int = 1000,
     buckets: int = 64,
 ) -> DataFrame:
     """Inner equi-join of ``left`` and ``right`` on ``key`` with hot keys salted.
 
-    ``right_keys`` (default: ``right.select(key)``) is where key frequencies are counted; pass a
-    cheap source of the same keys, such as the raw table's key column, to avoid recomputing
-    ``right``. The result has the columns of ``left`` and ``right`` (``key`` once).
+    ``left_keys`` / ``right_keys`` (default: the sides themselves) are where key frequencies
+    are counted; pass a cheap source of the same keys, such as the raw table's key column, to
+    avoid recomputing an expensive side. The result has the columns of ``left`` and ``right``
+    (``key`` once).
     """
-    keys = (right_keys if right_keys is not None else right).select(key)
-    hot = F.broadcast(hot_keys(keys, key, min_hot_rows, max_hot_keys))
-    is_hot = F.coalesce(F.col(_HOT), F.lit(False))
-    right_cols = [c for c in right.columns]
-    salted_right = right.join(hot, key, "left").withColumn(
-        _SALT,
-        F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in right_cols]), F.lit(buckets)))
-        .otherwise(F.lit(0).cast("bigint")),
-    ).drop(_HOT)
-    salted_left = left.join(hot, key, "left").withColumn(
-        _SALT,
-        F.explode(
-            F.when(is_hot, F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint")))
-            .otherwise(F.array(F.lit(0).cast("bigint")))
-        ),
-    ).drop(_HOT)
+    lk = (left_keys if left_keys is not None else left).select(key)
+    rk = (right_keys if right_keys is not None else right).select(key)
+    hot_left = hot_keys(lk, key, min_hot_rows, max_hot_keys, "_nl")
+    hot_right = hot_keys(rk, key, min_hot_rows, max_hot_keys, "_nr")
+    both = hot_left.join(hot_right, key, "full_outer")
+    nl, nr = F.coalesce(F.col("_nl"), F.lit(0)), F.coalesce(F.col("_nr"), F.lit(0))
+    hot = F.broadcast(
+        both.select(key, (nl > nr).alias(_SPREAD_LEFT), (nl <= nr).alias(_SPREAD_RIGHT))
+    )
+    salted_left = _salted(left, hot, key, _SPREAD_LEFT, _SPREAD_RIGHT, buckets)
+    salted_right = _salted(right, hot, key, _SPREAD_RIGHT, _SPREAD_LEFT, buckets)
     return salted_left.join(salted_right, [key, _SALT], "inner").drop(_SALT)

@@ -270,8 +270,8 @@ def review_log_pairs(
 ) -> DataFrame:
     """Every review row with every log row of the same review id (inner equi-join).
 
-    Review ids with very many log rows are spread over several tasks (see ``pairs_join``);
-    ``log_ids`` is a cheap source of the logs' review ids for finding them.
+    Review ids with very many review or log rows are spread over several tasks (see
+    ``pairs_join``); ``log_ids`` is a cheap source of the logs' review ids for finding them.
     """
     flagged = reviews.filter(F.col("id_review").isNotNull()).select(
         "id_review", "cid", positive_review("review_str").alias("positive_review")
@@ -279,7 +279,9 @@ def review_log_pairs(
     logs = staged_logs.filter(F.col("id_review").isNotNull()).select(
         "id_review", "log_date", "device", "location", "os"
     )
-    pairs = pairs_join(flagged, logs, "id_review", log_ids, min_hot_rows=min_hot_rows)
+    pairs = pairs_join(
+        flagged, logs, "id_review", right_keys=log_ids, left_keys=reviews, min_hot_rows=min_hot_rows
+    )
     return pairs.select("id_review", "cid", "positive_review", "log_date", "device", "location", "os")
 
 

@@ -165,3 +165,20 @@ def test_pairs_join_salts_hot_keys(spark):
         (k, lv, rv) for k, lv in [("hot", "L1"), ("hot", "L2"), ("cold", "L3")] for k2, rv in right_rows if k2 == k
     )
     assert got == expected
+
+
+def test_pairs_join_spreads_the_heavier_side(spark):
+    from stagewright.operators.joins import pairs_join
+
+    # Made-up rows: "lhot" is hot on the left, "rhot" on the right, "both" on both sides.
+    left_rows = [("lhot", f"L{i % 11}") for i in range(300)] + [("rhot", "A"), ("both", "B1")] + [
+        ("both", f"B{i}") for i in range(80)
+    ]
+    right_rows = [("lhot", "x"), ("lhot", "y")] + [("rhot", f"R{i}") for i in range(200)] + [
+        ("both", f"S{i % 3}") for i in range(60)
+    ]
+    left = spark.createDataFrame(left_rows, "k string, l string")
+    right = spark.createDataFrame(right_rows, "k string, r string")
+    got = sorted(tuple(r) for r in pairs_join(left, right, "k", min_hot_rows=50, buckets=5).collect())
+    expected = sorted((k, lv, rv) for k, lv in left_rows for k2, rv in right_rows if k2 == k)
+    assert got == expected
