@@ -1,0 +1 @@
+"""Column expressions: review tokens and the keyword flag, XML fields, typed casts with checks."""

@@ -1,0 +1 @@
+"""DataFrame steps: review, log and purchase cleaning, joins and reports."""
