@@ -18,6 +18,7 @@ from stagewright.schemas import ENGLISH_STOP_WORDS, POSITIVE_KEYWORD
 
 # Java regex \s without the Unicode flag: exactly the six ASCII whitespace characters.
 _WS = r"\s"
+_WS_CHARS = " \t\n\x0b\f\r"
 
 
 def _col(c: Column | str) -> Column:
@@ -27,7 +28,7 @@ def _col(c: Column | str) -> Column:
 def tokenize(text: Column | str) -> Column:
     """Lower-case ``text`` and split it into tokens (array<string>); null stays null."""
     low = F.lower(_col(text))
-    stripped = F.regexp_replace(low, _WS + r"+\z", "")
+    stripped = F.rtrim(low, F.lit(_WS_CHARS))
     return (
         F.when(low == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), F.array().cast("array<string>"))
