@@ -1,7 +1,8 @@
 """Structured Streaming versions of the staging jobs.
 
-Raw CSV files landing in a folder are picked up as they arrive. Progress lives in the query's
-checkpoint folder, so a stopped and restarted query neither skips nor repeats a file:
+Raw CSV files landing in a folder are picked up as they arrive (``files_per_batch`` bounds how
+many one micro-batch takes). Progress lives in the query's checkpoint folder, so a stopped and
+restarted query neither skips nor repeats a file:
 
 * ``review_sentiment_stream`` / ``review_log_stream`` append to a file sink, whose commit log
   makes each micro-batch's output visible exactly once;
@@ -62,9 +63,10 @@ def review_sentiment_stream(
     output_dir: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Flag reviews from arriving CSV files; append cid, id_review, positive_review as Avro."""
-    staged = review_sentiment(read_csv_stream(spark, input_dir, RAW_REVIEW_SCHEMA))
+    staged = review_sentiment(read_csv_stream(spark, input_dir, RAW_REVIEW_SCHEMA, files_per_batch))
     writer = (
         staged.writeStream.format(AVRO_FORMAT)
         .option("checkpointLocation", checkpoint_dir)
@@ -79,9 +81,10 @@ def review_log_stream(
     output_dir: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Extract log fields from arriving CSV files; append the staged rows as Avro."""
-    staged = stage_logs(read_csv_stream(spark, input_dir, RAW_LOG_SCHEMA))
+    staged = stage_logs(read_csv_stream(spark, input_dir, RAW_LOG_SCHEMA, files_per_batch))
     writer = (
         staged.writeStream.format(AVRO_FORMAT)
         .option("checkpointLocation", checkpoint_dir)
@@ -123,9 +126,10 @@ def review_activity_by_day_stream(
     output_dir: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Running log counts per (log_date, device) over arriving raw log files."""
-    staged = stage_logs(read_csv_stream(spark, input_dir, RAW_LOG_SCHEMA))
+    staged = stage_logs(read_csv_stream(spark, input_dir, RAW_LOG_SCHEMA, files_per_batch))
     counts = staged.groupBy("log_date", "device").agg(F.count(F.lit(1)).alias("logs"))
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
