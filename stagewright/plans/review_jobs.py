@@ -31,7 +31,7 @@ from stagewright.operators.reviews import review_sentiment
 from stagewright.schemas import ENGLISH_STOP_WORDS, LOG_DATE_FORMAT, POSITIVE_KEYWORD
 from stagewright.sources.avro import write_avro
 from stagewright.sources.csv import read_csv_strings
-from stagewright.sources.staging import ERROR_IF_EXISTS
+from stagewright.sources.staging import ERROR_IF_EXISTS, OutputExistsError, path_exists
 
 
 def movie_review_sentiment(
@@ -73,9 +73,14 @@ def review_log_extract_permissive(
     """Like ``review_log_extract``, but malformed documents go, unchanged (id_review, log), to
     ``quarantine_path`` instead of failing the job.
 
-    The parse result is persisted (memory, spilling to disk) so both outputs come from one
-    parse; a lost executor's blocks are recomputed from the input.
+    Both paths are checked before any work starts, so an existing quarantine path cannot leave
+    the main output written alone. The parse result is persisted (memory, spilling to disk) so
+    both outputs come from one parse; a lost executor's blocks are recomputed from the input.
     """
+    if mode.lower() in (ERROR_IF_EXISTS, "error"):
+        for path in (output_path, quarantine_path):
+            if path_exists(spark, path):
+                raise OutputExistsError(f"output path already exists: {path}")
     raw = read_csv_strings(spark, input_path, multi_line)
     parsed = parse_logs_permissive(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -227,3 +227,14 @@ def test_append_refuses_leftovers_of_an_interrupted_write(spark, scratch):
     rows = spark.createDataFrame([], scan_table(spark, table).schema)
     with pytest.raises(InterruptedWriteError):
         append_by_position(rows, table)
+
+
+def test_permissive_job_checks_both_outputs_first(spark, scratch):
+    logs = spark.createDataFrame([("1", "<r><log><os>a</os></log></r>")], "id_review string, log string")
+    raw = f"{scratch}/logs"
+    write_csv(logs, raw)
+    quarantine = f"{scratch}/quarantine"
+    os.makedirs(quarantine)
+    with pytest.raises(OutputExistsError):
+        review_jobs.review_log_extract_permissive(spark, raw, f"{scratch}/staged", quarantine)
+    assert not os.path.exists(f"{scratch}/staged")
