@@ -238,3 +238,17 @@ def test_permissive_job_checks_both_outputs_first(spark, scratch):
     with pytest.raises(OutputExistsError):
         review_jobs.review_log_extract_permissive(spark, raw, f"{scratch}/staged", quarantine)
     assert not os.path.exists(f"{scratch}/staged")
+
+
+def test_ignore_mode_keeps_existing_output(spark, scratch):
+    from stagewright.sources.staging import publish
+
+    df = spark.createDataFrame([("a",)], "v string")
+    path = f"{scratch}/out"
+    write_avro(df, path)
+    before = sorted(os.listdir(path))
+    calls = []
+    assert publish(spark, path, lambda target, mode: calls.append(target), mode="ignore") is False
+    assert calls == [] and sorted(os.listdir(path)) == before
+    with pytest.raises(ValueError):
+        publish(spark, path, lambda target, mode: None, mode="append")
