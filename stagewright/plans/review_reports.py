@@ -193,16 +193,21 @@ def review_log_join(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _sentiment_by(field: str):
-    def query(spark: SparkSession, data_dir: str) -> DataFrame:
-        logs = staged_logs(spark, data_dir).select("id_review", field)
-        return reports.sentiment_by_log_field(_reviews(spark, data_dir), logs, field)
+def _sentiment_by(spark: SparkSession, data_dir: str, field: str) -> DataFrame:
+    logs = staged_logs(spark, data_dir).select("id_review", field)
+    return reports.sentiment_by_log_field(_reviews(spark, data_dir), logs, field)
 
-    query.__name__ = f"sentiment_by_{field}"
-    query.__doc__ = f"Review/log pairs and positive pairs per log {field}."
-    return query
 
+def sentiment_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review/log pairs and positive pairs per log device."""
+    return _sentiment_by(spark, data_dir, "device")
 
-sentiment_by_device = _sentiment_by("device")
-sentiment_by_location = _sentiment_by("location")
-sentiment_by_os = _sentiment_by("os")
+
+def sentiment_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review/log pairs and positive pairs per log location."""
+    return _sentiment_by(spark, data_dir, "location")
+
+
+def sentiment_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review/log pairs and positive pairs per log operating system."""
+    return _sentiment_by(spark, data_dir, "os")
