@@ -75,10 +75,13 @@ def test_keyword_that_is_a_stop_word_uses_token_path(spark):
     assert flags == [0, 0]
 
 
-_ALPHABET = st.sampled_from(list("abgGoOdD .,\t\n\r\x0b\x0c \"'") + ["good", "GOOD", "the", "not"])
+_ALPHABET = st.sampled_from(
+    list("abgGoOdD .,\t\n\r\x0b\x0c\u00a0\"'")
+    + ["good", "GOOD", "the", "not", "\uff27\uff4f\uff4f\uff44", "\u0130", "\u00df", "\U0001f600", "\u00dc"]
+)
 
 
-@settings(max_examples=25, deadline=None)
+@settings(max_examples=40, deadline=None)
 @given(st.lists(st.lists(_ALPHABET, max_size=12).map("".join), min_size=1, max_size=40))
 def test_matches_spark_ml(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, review_str string")
