@@ -77,6 +77,17 @@ def test_parse_date_and_first_os(spark, folder):
     assert sorted((tuple(r) for r in rr.xml_first_text(spark, d).collect()), key=repr) == exp_os
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_xml_to_struct_and_flatten(spark, folder):
+    d = f"{data_root()}/{folder}"
+    names = [name for name, _ in LOG_FIELDS]
+    expected = sorted(((i, tuple(_fields(x)[n] for n in names)) for i, x in _rows(folder, "log_review")), key=repr)
+    got = sorted(((r.id_review, tuple(r.info)) for r in rr.xml_to_struct(spark, d).collect()), key=repr)
+    assert got == expected
+    flat = sorted(((r[0], tuple(r[1:])) for r in rr.flatten_struct(spark, d).collect()), key=repr)
+    assert flat == expected
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_null_report(spark, folder):
     staged = _staged(folder)
@@ -110,7 +121,8 @@ def test_review_log_pairs_and_sentiment(spark, folder):
             pairs.append((s["id_review"], cid, flag, s["log_date"], s["device"], s["location"], s["os"]))
     got = sorted((tuple(r) for r in rr.review_log_join(spark, d).collect()), key=repr)
     assert got == sorted(pairs, key=repr)
-    for field, index, query in [("device", 4, rr.sentiment_by_device), ("os", 6, rr.sentiment_by_os)]:
+    fields = [("device", 4, rr.sentiment_by_device), ("location", 5, rr.sentiment_by_location), ("os", 6, rr.sentiment_by_os)]
+    for field, index, query in fields:
         counts = collections.defaultdict(lambda: [0, 0])
         for p in pairs:
             counts[p[index]][0] += 1
