@@ -161,7 +161,11 @@ def first_text(parsed: Column, path: str, xml: Column | str | None = None) -> Co
 
 
 def xml_first_text(xml: Column | str, path: str, mode: str = FAILFAST) -> Column:
-    """Text of the first element at ``path`` (relative to the root) of each XML document."""
+    """Text of the first element at ``path`` (relative to the root) of each XML document.
+
+    A single expression: Spark may evaluate the parse more than once. Over a DataFrame, parse in
+    a projection of its own (``operators.logs.first_text_of``) so each document is parsed once.
+    """
     return first_text(parse_paths(xml, [path], mode), path, xml)
 
 
@@ -184,6 +188,7 @@ def log_info(parsed: Column, xml: Column | str | None = None) -> Column:
 def xml_to_struct(xml: Column | str, mode: str = FAILFAST) -> Column:
     """Parse each activity document into struct<log_date, device, location, os, ip, phone_number>.
 
-    A null document gives a struct of nulls.
+    A null document gives a struct of nulls. A single expression: over a DataFrame, use
+    ``operators.logs.with_log_info``, which parses each document once.
     """
     return log_info(parse_log(xml, mode), xml)

@@ -13,10 +13,11 @@ from stagewright.functions.cleaning import parse_date
 from stagewright.functions.xml import (
     FAILFAST,
     PERMISSIVE,
+    first_text,
     is_malformed,
     log_info,
     parse_log,
-    xml_first_text,
+    parse_paths,
 )
 from stagewright.schemas import LOG_DATE_FORMAT, LOG_FIELD_NAMES
 
@@ -77,14 +78,23 @@ def malformed_logs(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("malformed")).select("id_review", "log")
 
 
+def first_text_of(logs: DataFrame, path: str, out: str, xml: str = "log") -> DataFrame:
+    """id_review and the text of the first element at ``path`` of each document.
+
+    The document is parsed in its own projection; written as one expression, the parse would
+    be repeated for every use of the parsed value.
+    """
+    parsed = logs.select("id_review", xml, parse_paths(xml, [path]).alias(_DOC))
+    return parsed.select("id_review", first_text(F.col(_DOC), path, F.col(xml)).alias(out))
+
+
 def first_os(logs: DataFrame, path: str = "log/os", out: str = "os") -> DataFrame:
-    """id_review and the text of the first element at ``path`` of each document."""
-    return logs.select("id_review", xml_first_text("log", path).alias(out))
+    """id_review and the text of the first operating-system element of each document."""
+    return first_text_of(logs, path, out)
 
 
 def log_dates(logs: DataFrame, date_format: str = LOG_DATE_FORMAT) -> DataFrame:
     """id_review, the first log/logDate text and that text parsed as a date."""
-    text = xml_first_text("log", "log/logDate")
-    return logs.select("id_review", text.alias("log_date_text")).withColumn(
+    return first_text_of(logs, "log/logDate", "log_date_text").withColumn(
         "log_date", parse_date("log_date_text", date_format)
     )

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stagewright.functions import text
-from stagewright.functions.xml import xml_to_struct as xml_struct
 from stagewright.operators import logs as log_ops
 from stagewright.operators import reports
 from stagewright.operators.reviews import project_columns as project
@@ -144,7 +143,7 @@ def flatten_struct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def xml_to_struct(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _logs(spark, data_dir).select("id_review", xml_struct("log").alias("info"))
+    return log_ops.with_log_info(_logs(spark, data_dir))
 
 
 def xml_first_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,10 +51,15 @@ def test_key_filter_reaches_the_scan(spark):
     assert "IsNotNull(CustomerID)" in pushed
 
 
+def _parses(df) -> int:
+    return plan_text(df, "extended").split("== Physical Plan ==")[1].count("from_xml")
+
+
 def test_xml_parsed_once_per_document(spark):
-    plan = plan_text(stage_logs(read_table(spark, _data(), "log_review")), "extended")
-    physical = plan.split("== Physical Plan ==")[1]
-    assert physical.count("from_xml") == 1
+    d = _data()
+    assert _parses(stage_logs(read_table(spark, d, "log_review"))) == 1
+    for query in (rr.xml_to_struct, rr.flatten_struct, rr.xml_first_text, rr.parse_date, rr.log_field_null_report):
+        assert _parses(query(spark, d)) == 1, query.__name__
 
 
 def test_review_log_reports_do_not_build_pairs(spark):
