@@ -124,22 +124,25 @@ def typed_scan(raw: DataFrame, formats=INVOICE_DATE_FORMATS) -> DataFrame:
     """Type every raw row, dropping none: missing-value tokens are null in every column.
 
     Text columns stay as delivered, the customer number becomes a double and the other
-    columns take the table's types. A present value that does not convert raises.
+    columns take the table's types. A present value that does not convert raises. As in
+    ``coerce_to_schema``, values are typed once in one projection and checked in the next.
     """
     raw = positional(raw)
-    out = []
+    typed_cols, bad_flags = [], []
     for name, raw_name in zip(PURCHASE_COLUMN_NAMES, RAW_PURCHASE_COLUMNS):
         value = missing_to_null(F.col(raw_name))
         if name in TEXT_LIMITS:
-            out.append(value.alias(name))
+            typed_cols.append(value.alias(name))
             continue
-        if name == "customer_id":
-            typed = text_to_double(value)
-        else:
-            typed = _fit(name, F.col(raw_name), formats).typed
-        bad = F.raise_error(F.lit(f"raw purchase value does not convert for column {name}"))
-        out.append(F.when(value.isNull() | typed.isNotNull(), typed).otherwise(bad).alias(name))
-    return raw.select(*out)
+        typed = text_to_double(value) if name == "customer_id" else _fit(name, F.col(raw_name), formats).typed
+        typed_cols.append(typed.alias(name))
+        bad_flags.append((name, (value.isNotNull() & typed.isNull()).alias(f"_bad_{name}")))
+    staged = raw.select(*typed_cols, *[flag for _, flag in bad_flags])
+    failure = F.coalesce(*[F.when(F.col(f"_bad_{n}"), F.lit(n)) for n, _ in bad_flags])
+    guard = F.raise_error(F.concat(F.lit("raw purchase value does not convert for column "), failure))
+    return staged.select(
+        *[F.when(failure.isNull(), F.col(n)).otherwise(guard).alias(n) for n in PURCHASE_COLUMN_NAMES]
+    )
 
 
 def customer_numbers(raw: DataFrame, key: str = CUSTOMER_KEY) -> DataFrame:
