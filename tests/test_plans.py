@@ -58,7 +58,11 @@ def _parses(df) -> int:
 def test_xml_parsed_once_per_document(spark):
     d = _data()
     assert _parses(stage_logs(read_table(spark, d, "log_review"))) == 1
-    for query in (rr.xml_to_struct, rr.flatten_struct, rr.xml_first_text, rr.parse_date, rr.log_field_null_report):
+    queries = (
+        rr.xml_to_struct, rr.flatten_struct, rr.xml_first_text, rr.parse_date, rr.log_field_null_report,
+        rr.review_log_join, rr.sentiment_by_device, rr.review_activity_by_day,
+    )
+    for query in queries:
         assert _parses(query(spark, d)) == 1, query.__name__
 
 
