@@ -32,6 +32,7 @@ POSITIVE_SQL = (
 
 
 def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: lines (repeats counted), distinct invoices and amount spent (exact decimal)."""
     return reports.customer_spend(read_table(spark, data_dir, PURCHASE_HISTORY))
 
 
@@ -43,6 +44,7 @@ FROM purchase_history GROUP BY customer_id
 
 
 def country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country text (null is a group): distinct customers and invoices, units and revenue."""
     return reports.country_revenue(read_table(spark, data_dir, PURCHASE_HISTORY))
 
 
@@ -55,6 +57,7 @@ FROM purchase_history GROUP BY country
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar month of invoice date: distinct invoices, lines and revenue."""
     return reports.monthly_revenue(read_table(spark, data_dir, PURCHASE_HISTORY))
 
 
@@ -67,6 +70,7 @@ FROM purchase_history WHERE invoice_date IS NOT NULL GROUP BY 1
 
 
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per invoice number: first timestamp, lines, units and amount."""
     return reports.invoice_totals(read_table(spark, data_dir, PURCHASE_HISTORY))
 
 
@@ -79,6 +83,7 @@ FROM purchase_history GROUP BY invoice_number
 
 
 def top_products_by_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten stock codes with the most units sold net of cancellations, ranked."""
     return reports.top_products_by_quantity(read_table(spark, data_dir, PURCHASE_HISTORY))
 
 
@@ -92,6 +97,7 @@ QUALIFY rank <= 10
 
 
 def cancellation_share_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: lines, lines of cancelled invoices (prefix C) and their share."""
     return reports.cancellation_share_by_customer(read_table(spark, data_dir, PURCHASE_HISTORY))
 
 
@@ -104,6 +110,7 @@ FROM purchase_history GROUP BY customer_id
 
 
 def duplicate_purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows stored more than once in the purchase table, with their number of copies."""
     return reports.duplicate_rows(read_table(spark, data_dir, PURCHASE_HISTORY))
 
 
@@ -115,6 +122,7 @@ FROM purchase_history GROUP BY ALL HAVING count(*) >= 2
 
 
 def redelivered_purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the later purchase delivery that repeat lines already delivered."""
     return reports.repeated_lines(
         read_table(spark, data_dir, PURCHASE_FILE_LATE), read_table(spark, data_dir, PURCHASE_FILE)
     )
@@ -137,14 +145,17 @@ FROM late JOIN early
 
 
 def approx_distinct_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: estimated distinct customers (HyperLogLog++, about 1% error)."""
     return reports.approx_distinct_customers_by_country(read_table(spark, data_dir, PURCHASE_HISTORY))
 
 
 def unit_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of unit price."""
     return reports.unit_price_quantiles(read_table(spark, data_dir, PURCHASE_HISTORY))
 
 
 def customer_behavior_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per purchasing customer: amount spent, positive reviews and reviews written."""
     return reports.customer_behavior(
         read_table(spark, data_dir, PURCHASE_HISTORY), read_table(spark, data_dir, MOVIE_REVIEW)
     )
@@ -167,6 +178,7 @@ FROM s LEFT JOIN r ON s.customer_id = r.customer_id
 
 
 def drop_null_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw purchase rows whose customer number is present, all columns unchanged."""
     return ops.drop_null_key(ops.positional(read_table(spark, data_dir, PURCHASE_FILE)))
 
 
@@ -176,6 +188,7 @@ SELECT * FROM purchase_file WHERE CustomerID IS NOT NULL AND CustomerID NOT IN (
 
 
 def truncate_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each present raw customer number with its integer value, truncated toward zero."""
     return ops.customer_numbers(ops.positional(read_table(spark, data_dir, PURCHASE_FILE)))
 
 
@@ -186,6 +199,7 @@ FROM purchase_file WHERE CustomerID IS NOT NULL AND CustomerID NOT IN ({MISSING_
 
 
 def coerce_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw purchase rows with a customer, typed to the table (fails on a value that does not fit)."""
     return ops.load_ready_rows(read_table(spark, data_dir, PURCHASE_FILE))
 
 
@@ -219,4 +233,8 @@ COERCE_TO_SCHEMA_SQL = PURCHASE_ROWS_SQL.replace("{source}", "purchase_file")
 
 
 def purchase_load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the later purchase delivery that a load would keep but cannot store.
+
+    Each comes with the first table column whose value does not fit.
+    """
     return ops.load_violations(read_table(spark, data_dir, PURCHASE_FILE_LATE))

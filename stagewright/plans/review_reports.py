@@ -42,6 +42,7 @@ def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """cid and id_review of every raw review, in that order."""
     return project(_reviews(spark, data_dir), "cid", "id_review")
 
 
@@ -49,6 +50,7 @@ PROJECT_COLUMNS_SQL = "SELECT cid, id_review FROM movie_review"
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id_review and the review's lower-case tokens."""
     return _reviews(spark, data_dir).select("id_review", text.tokenize("review_str").alias("review_words"))
 
 
@@ -56,6 +58,7 @@ TOKENIZE_SQL = f"SELECT id_review, {TOKENS_SQL} AS review_words FROM movie_revie
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id_review and the review's tokens without English stop words."""
     return _reviews(spark, data_dir).select(
         "id_review", text.remove_stop_words(text.tokenize("review_str")).alias("words_clean")
     )
@@ -65,6 +68,7 @@ REMOVE_STOP_WORDS_SQL = f"SELECT id_review, {CLEAN_TOKENS_SQL} AS words_clean FR
 
 
 def keyword_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id_review and whether a cleaned token equals the keyword (null for null text)."""
     words = text.remove_stop_words(text.tokenize("review_str"))
     return _reviews(spark, data_dir).select("id_review", text.keyword_flag(words).alias("positive"))
 
@@ -77,6 +81,7 @@ KEYWORD_FLAG_SQL = (
 
 
 def flag_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id_review and the keyword flag as 1 or 0."""
     words = text.remove_stop_words(text.tokenize("review_str"))
     return _reviews(spark, data_dir).select(
         "id_review", text.flag_to_int(text.keyword_flag(words)).alias("positive_review")
@@ -95,6 +100,7 @@ REVIEW_SENTIMENT_SQL = f"SELECT cid, id_review, {POSITIVE_SQL} AS positive_revie
 
 
 def customer_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewer cid (null is a group): reviews and positive reviews."""
     return reports.customer_review_summary(_reviews(spark, data_dir))
 
 
@@ -105,6 +111,7 @@ FROM movie_review GROUP BY cid
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word after stop-word removal: occurrences and number of reviews using it."""
     return reports.word_counts(_reviews(spark, data_dir))
 
 
@@ -116,6 +123,7 @@ SELECT word, count(*) AS occurrences, count(DISTINCT rid) AS reviews FROM u GROU
 
 
 def top_words_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most frequent words of positive and of other reviews, ranked."""
     return reports.top_words_by_sentiment(_reviews(spark, data_dir))
 
 
@@ -139,31 +147,38 @@ def staged_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_struct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id_review and the six log fields as text (the date unparsed)."""
     return log_ops.extract_log_fields(_logs(spark, data_dir))
 
 
 def xml_to_struct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id_review and the six log fields as one struct (parsed once per document)."""
     return log_ops.with_log_info(_logs(spark, data_dir))
 
 
 def xml_first_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id_review and the first operating-system text of each log document."""
     return log_ops.first_os(_logs(spark, data_dir))
 
 
 def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id_review, the first log date text and that text read strictly as MM-dd-yyyy."""
     return log_ops.log_dates(_logs(spark, data_dir))
 
 
 def log_field_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each staged log column: rows where it is null, and the total row count."""
     staged = staged_logs(spark, data_dir)
     return reports.null_report(staged, staged.columns)
 
 
 def review_activity_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log date (null is a group): log rows and distinct review ids."""
     return reports.activity_by_day(staged_logs(spark, data_dir).select("log_date", "id_review"))
 
 
 def orphan_review_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log review id that matches no review (null included): number of log rows."""
     return reports.orphan_logs(_logs(spark, data_dir).select("id_review"), _reviews(spark, data_dir))
 
 
@@ -175,6 +190,7 @@ GROUP BY id_review
 
 
 def reviews_without_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per review id that no log refers to (null included): number of review rows."""
     return reports.reviews_without_logs(_reviews(spark, data_dir).select("id_review"), _logs(spark, data_dir))
 
 
@@ -186,6 +202,7 @@ GROUP BY id_review
 
 
 def review_log_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review row paired with every log row of the same review id."""
     logs = _logs(spark, data_dir)
     return reports.review_log_pairs(
         _reviews(spark, data_dir), log_ops.stage_logs(logs), log_ids=logs.select("id_review")
