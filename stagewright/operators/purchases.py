@@ -173,3 +173,17 @@ def load_file_rows(raw: DataFrame) -> DataFrame:
         else:
             cols.append(missing_to_null(F.col(name)).alias(name))
     return kept.select(*cols)
+
+
+def late_lines(raw: DataFrame, purchases: DataFrame, formats=INVOICE_DATE_FORMATS) -> DataFrame:
+    """Raw lines with a customer whose invoice date is not after the newest date already in the
+    purchase table: late arrivals for a period that was already loaded.
+
+    The cutoff is a scalar subquery over the table (one value), not a join, so the raw side is
+    only filtered. The eight raw columns are kept, with the parsed ``invoice_date`` added.
+    """
+    newest = purchases.select(F.max("invoice_date")).scalar()
+    kept = drop_null_key(positional(raw))
+    date = parse_timestamp_ntz(missing_to_null(F.col("InvoiceDate")), formats)
+    dated = kept.withColumn("invoice_date", date)
+    return dated.filter(F.col("invoice_date") <= newest)

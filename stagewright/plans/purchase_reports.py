@@ -232,6 +232,24 @@ FROM {{source}} WHERE CustomerID IS NOT NULL AND CustomerID NOT IN ({MISSING_SQL
 COERCE_TO_SCHEMA_SQL = PURCHASE_ROWS_SQL.replace("{source}", "purchase_file")
 
 
+def late_purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw purchase lines dated within the period the purchase table already holds."""
+    return ops.late_lines(
+        read_table(spark, data_dir, PURCHASE_FILE), read_table(spark, data_dir, PURCHASE_HISTORY)
+    )
+
+
+_LATE_DATE = (
+    f"CAST(coalesce(try_strptime({_sql_value('InvoiceDate')}, '%m/%d/%Y %H:%M'), "
+    f"try_strptime({_sql_value('InvoiceDate')}, '%Y-%m-%d %H:%M:%S')) AS TIMESTAMP)"
+)
+LATE_PURCHASE_LINES_SQL = f"""
+SELECT *, {_LATE_DATE} AS invoice_date FROM purchase_file
+WHERE CustomerID IS NOT NULL AND CustomerID NOT IN ({MISSING_SQL})
+  AND {_LATE_DATE} <= (SELECT max(invoice_date) FROM purchase_history)
+"""
+
+
 def purchase_load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the later purchase delivery that a load would keep but cannot store.
 

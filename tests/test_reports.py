@@ -22,6 +22,7 @@ CASES = [
     ("cancellation_share_by_customer", pr.cancellation_share_by_customer, pr.CANCELLATION_SHARE_BY_CUSTOMER_SQL),
     ("duplicate_purchase_lines", pr.duplicate_purchase_lines, pr.DUPLICATE_PURCHASE_LINES_SQL),
     ("redelivered_purchase_lines", pr.redelivered_purchase_lines, pr.REDELIVERED_PURCHASE_LINES_SQL),
+    ("late_purchase_lines", pr.late_purchase_lines, pr.LATE_PURCHASE_LINES_SQL),
     ("customer_behavior_metric", pr.customer_behavior_metric, pr.CUSTOMER_BEHAVIOR_METRIC_SQL),
     ("project_columns", rr.project_columns, rr.PROJECT_COLUMNS_SQL),
     ("tokenize", rr.tokenize, rr.TOKENIZE_SQL),
