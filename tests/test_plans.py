@@ -81,3 +81,9 @@ def test_word_counts_shuffle_once(spark):
 def test_top_k_is_limited_before_the_shuffle(spark):
     for plan in (plan_text(rr.top_words_by_sentiment(spark, _data())), plan_text(pr.top_products_by_quantity(spark, _data()))):
         assert "WindowGroupLimit" in plan or "TakeOrderedAndProject" in plan
+
+
+def test_late_lines_filter_by_a_scalar_cutoff(spark):
+    plan = plan_text(pr.late_purchase_lines(spark, _data()), "simple")
+    assert "Subquery" in plan
+    assert "Join" not in plan and "CartesianProduct" not in plan
