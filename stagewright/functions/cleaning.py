@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from stagewright.schemas import INVOICE_DATE_FORMATS, LOG_DATE_FORMAT, MISSING_VALUE_TOKENS
 
-_INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+_INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*\z"
+_DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -33,8 +34,12 @@ def is_present(c: Column | str, tokens: Sequence[str] = MISSING_VALUE_TOKENS) ->
 
 
 def text_to_double(c: Column | str) -> Column:
-    """Number text to double; null when it is not a number."""
-    return _col(c).try_cast("double")
+    """Decimal number text to double; null for anything else.
+
+    A plain cast would also read Java literals such as ``16385D`` and ``0x1p3``.
+    """
+    x = _col(c)
+    return F.when(x.rlike(_DECIMAL_TEXT), x.try_cast("double"))
 
 
 def truncate_to_int(c: Column | str) -> Column:

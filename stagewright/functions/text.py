@@ -63,7 +63,7 @@ def _keyword_regex(keyword: str) -> str | None:
         return None
     if any(ch in keyword for ch in " \t\n\x0b\f\r"):
         return None
-    return r"(^|\s)\Q" + keyword + r"\E(\s|$)"
+    return r"(^|\s)\Q" + keyword + r"\E(\s|\z)"
 
 
 def positive_review(

@@ -37,7 +37,8 @@ def test_missing_values(spark):
 
 @pytest.mark.parametrize(
     "text,expected",
-    [("16385.0", 16385), ("16385", 16385), ("16385.9", 16385), ("-3.7", -3), ("1e3", 1000),
+    [("16385D", None), ("12f", None), ("0x1p3", None), ("1_0", None), (".5", 0), ("7.", 7), ("1\u0085", None),
+     ("16385.0", 16385), ("16385", 16385), ("16385.9", 16385), ("-3.7", -3), ("1e3", 1000),
      ("2147483647", 2147483647), ("2147483648", None), ("abc", None), ("", None)],
 )
 def test_truncate_to_int(spark, text, expected):

@@ -35,6 +35,9 @@ EDGE_CASES = [
     ("Ｇｏｏｄ", ["ｇｏｏｄ"], ["ｇｏｏｄ"], 0),
     ('"good", ok', ['"good",', "ok"], ['"good",', "ok"], 0),
     ("x\x0bgood\x0cy", ["x", "good", "y"], ["x", "good", "y"], 1),
+    ("so good\u0085", ["so", "good\u0085"], ["good\u0085"], 0),
+    ("so good\u2028", ["so", "good\u2028"], ["good\u2028"], 0),
+    ("good\u2029", ["good\u2029"], ["good\u2029"], 0),
     (None, None, None, 0),
 ]
 
@@ -78,6 +81,7 @@ def test_keyword_that_is_a_stop_word_uses_token_path(spark):
 _ALPHABET = st.sampled_from(
     list("abgGoOdD .,\t\n\r\x0b\x0c\u00a0\"'")
     + ["good", "GOOD", "the", "not", "\uff27\uff4f\uff4f\uff44", "\u0130", "\u00df", "\U0001f600", "\u00dc"]
+    + ["\u0085", "\u2028", "\u2029"]
 )
 
 
