@@ -4,10 +4,10 @@ A text's set holds its distinct shingles of five words. Each permutation keeps b
 the largest hash of the set, so half as many permutations fill a signature. Bands of signature values
 bring similar sets together. Documents with equal sets form one class and are compared once.
 
-Links are found in two passes. First every class is compared with the smallest-numbered class of the
-bands it shares, which joins large groups by one comparison for each member. Then, in bands that still
-hold several groups, classes of different groups are compared by signature. Both passes pass their
-pairs on to an exact count over the full sets.
+Links are found in three passes, each confirmed by an exact count over the full sets. First every class
+is compared with the smallest-numbered class of the bands it shares, then with the most similar
+class of another group in each band. That joins large groups by a few comparisons for each member.
+What is left are bands with several groups; there all likely pairs between groups are counted.
 """
 
 from __future__ import annotations
@@ -30,8 +30,11 @@ PERCENT = 75
 PERMUTATIONS = 80
 #: Signature values in a band. Two sets of similarity 0.75 miss all 40 bands once in four million.
 BAND = 4
-#: Share of equal signature values under which a pair is not worth an exact count.
-LIKELY = 0.5
+#: Share of equal signature values under which a pair is not worth an exact count: a similarity of 0.75
+#: falls short by five standard deviations.
+LIKELY = 0.58
+#: Signature values compared first; pairs with less than half the likely share there are dropped.
+GLANCE = 48
 #: Members of a band compared with each other in one task.
 CELL = 4096
 
@@ -131,20 +134,52 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return checkpointed(pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b"))
 
 
-def _across(cell: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of one cell that belong to different groups and have likely signatures."""
+def _across(cell: pd.DataFrame, every: bool) -> pd.DataFrame:
+    """Pairs of one cell that belong to different groups and have likely signatures.
+
+    Only each member's most similar one, or ``every`` such pair.
+    """
     table, n = _table(cell.signature), cell.n.to_numpy()
     ids, groups = cell.id.to_numpy(), cell.component.to_numpy()
     others = np.flatnonzero(cell.minor.to_numpy())
-    found = []
+    found = [np.zeros((0, 2), np.int64)]
     for i in np.flatnonzero(cell.owned.to_numpy()):
         near = others[(groups[others] != groups[i]) & (100 * np.minimum(n[others], n[i]) >= PERCENT * np.maximum(n[others], n[i]))]
-        near = near[(table[near] == table[i]).mean(axis=1) >= LIKELY]
+        near = near[(table[near, :GLANCE] == table[i, :GLANCE]).mean(axis=1) >= LIKELY / 2]
+        alike = (table[near] == table[i]).mean(axis=1)
+        near = near[alike >= LIKELY]
+        if not every and len(near):
+            near = near[[alike[alike >= LIKELY].argmax()]]
         found.append(np.stack([np.minimum(ids[near], ids[i]), np.maximum(ids[near], ids[i])], axis=1))
-    pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
+    pairs = np.unique(np.concatenate(found), axis=0)
     return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
+def _open_pairs(met: DataFrame, classes: DataFrame, groups: DataFrame, every: bool) -> DataFrame:
+    """Pairs (a, b) that share a band, look similar and are in different groups.
+
+    In each band the members of its first class's group are dealt out over cells; the others are
+    compared with every cell.
+    """
+    grouped = met.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        "band", "id", F.coalesce("component", "id").alias("component")
+    )
+    open_bands = (
+        grouped.groupBy("band")
+        .agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"), F.min_by("component", "id").alias("major"))
+        .where("low < high").select("band", "major", F.ceil(F.col("members") / CELL).cast("int").alias("cells"))
+    )
+    own_cell = F.pmod(F.xxhash64("id"), F.col("cells")).cast("int")
+    cells = (
+        grouped.join(open_bands, "band")
+        .withColumn("minor", F.col("component") != F.col("major"))
+        .withColumn("cell", F.explode(F.when(F.col("minor"), F.sequence(F.lit(0), F.col("cells") - 1)).otherwise(F.array(own_cell))))
+        .select("band", "cell", "id", "component", "minor", (F.col("cell") == own_cell).alias("owned"))
+        .join(classes.select("id", "n", "signature"), "id")
+    )
+    return cells.groupBy("band", "cell").applyInPandas(lambda cell: _across(cell, every), "a long, b long").distinct()
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs`` (doc_id long, text).
 
@@ -168,25 +203,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = _confirmed(closest, texts)
     groups = connected_components(links)
 
-    grouped = met.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "id", F.coalesce("component", "id").alias("component")
-    )
-    open_bands = (
-        grouped.groupBy("band")
-        .agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"), F.min_by("component", "id").alias("major"))
-        .where("low < high").select("band", "major", F.ceil(F.col("members") / CELL).cast("int").alias("cells"))
-    )
-    own_cell = F.pmod(F.xxhash64("id"), F.col("cells")).cast("int")
-    cells = (
-        grouped.join(open_bands, "band")
-        .withColumn("minor", F.col("component") != F.col("major"))
-        .withColumn("cell", F.explode(F.when(F.col("minor"), F.sequence(F.lit(0), F.col("cells") - 1)).otherwise(F.array(own_cell))))
-        .select("band", "cell", "id", "component", "minor", (F.col("cell") == own_cell).alias("owned"))
-        .join(classes.select("id", "n", "signature"), "id")
-    )
-    rest = cells.groupBy("band", "cell").applyInPandas(_across, "a long, b long").distinct()
-    links = links.unionAll(_confirmed(rest, texts))
-    groups = connected_components(links)
+    for every in (False, True):
+        links = links.unionAll(_confirmed(_open_pairs(met, classes, groups, every), texts))
+        groups = connected_components(links)
 
     members = sketches.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), "a", "b")
     leaders = classes.select("a", "b", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
