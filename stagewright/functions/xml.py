@@ -7,14 +7,15 @@ never checked. Text is not trimmed, entities are decoded and CDATA reads as text
 ignored. A missing element, or an empty first match, gives null. An element that holds child
 elements gives the text before its first child.
 
-Spark's XML reader tolerates content after the root element, which is not well-formed XML. A
-regular expression over the raw text closes that gap, so a document counts as well-formed only
-when the parser accepts it and nothing but comments, processing instructions or whitespace
-follows its root element.
+Spark's XML reader ignores the case of tags and whatever follows the root element. Documents with a
+wanted tag in another case are read with XPath instead, which respects case. A document whose root
+does not plainly end it is parsed once more inside a wrapping element, where anything beside a single
+root shows. Ordinary documents take neither path.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -26,13 +27,12 @@ FAILFAST = "FAILFAST"
 PERMISSIVE = "PERMISSIVE"
 CORRUPT_FIELD = "_corrupt_record"
 
-# A well-formed document: optional prolog, one root element (self-closed, or closed by a tag of
-# the same name at the end), then only comments, processing instructions or whitespace.
-_MISC = r"(?:<!--[\s\S]*?-->\s*|<\?[\s\S]*?\?>\s*)"
-WELL_FORMED_TAIL = (
-    r"^\s*(?:<\?[\s\S]*?\?>\s*|<!--[\s\S]*?-->\s*|<!DOCTYPE[^>]*>\s*)*"
-    r"<([A-Za-z_][\w.:-]*)(?:\s[^>]*?)?(?:/>|>[\s\S]*</\1\s*>)\s*" + _MISC + r"*$"
-)
+_BYTE_ORDER_MARK = "\ufeff"
+_MISC = r"(?:\s|<!--[\s\S]*?-->|<\?[\s\S]*?\?>)*"
+_DOCTYPE = r"<!DOCTYPE[^\[>]*(?:\[[\s\S]*?\]\s*)?>"
+_PROLOG = rf"^{_MISC}(?:{_DOCTYPE}{_MISC})?"
+#: The root's name, and "/" where its tag closes itself.
+_ROOT = _PROLOG + r"<([^\s/>!?][^\s/>]*)(?:[^>]*?)(/?)>"
 
 
 def _col(c: Column | str) -> Column:
@@ -80,20 +80,37 @@ def paths_schema(paths: Iterable[str], with_corrupt: bool = False) -> str:
     return ddl
 
 
-_ROOT_NAME = r"^\s*(?:<\?[\s\S]*?\?>\s*|<!--[\s\S]*?-->\s*|<!DOCTYPE[^>]*>\s*)*<([A-Za-z_][\w.:-]*)"
+def _document(xml: Column | str) -> Column:
+    """The document without a leading byte-order mark."""
+    return F.ltrim(_col(xml), F.lit(_BYTE_ORDER_MARK))
 
 
-def well_formed_tail(xml: Column | str) -> Column:
-    """False when something other than comments or whitespace follows the root element.
+def has_single_root(xml: Column | str) -> Column:
+    """False when something other than comments, instructions or whitespace stands beside the root element.
 
-    The usual document ends with its root's closing tag, which a suffix test confirms; only
-    other documents pay for the full regular expression.
+    The usual document ends with the only closing tag of its root's name. Others are parsed inside a
+    wrapping element that lists its child elements and text.
     """
-    x = _col(xml)
-    root = F.regexp_extract(x, _ROOT_NAME, 1)
+    x = _document(xml)
     trimmed = F.btrim(x, F.lit(" \t\n\r"))
-    closes_root = (root != F.lit("")) & trimmed.endswith(F.concat(F.lit("</"), root, F.lit(">")))
-    return F.when(closes_root, F.lit(True)).otherwise(x.rlike(WELL_FORMED_TAIL))
+    closing = F.concat(F.lit("</"), F.regexp_extract(x, _ROOT, 1), F.lit(">"))
+    plain = (
+        (F.length(closing) > 3)
+        & (F.regexp_extract(x, _ROOT, 2) == "")
+        & (F.position(closing, trimmed) == F.length(trimmed) - F.length(closing) + 1)
+    )
+    wrapped = F.from_xml(
+        F.concat(F.lit("<w>"), F.regexp_replace(x, _PROLOG, ""), F.lit("</w>")),
+        f"xs_any array<string>, _VALUE string, {CORRUPT_FIELD} string",
+        {"mode": PERMISSIVE, "columnNameOfCorruptRecord": CORRUPT_FIELD},
+    )
+    alone = F.transform(
+        F.array(wrapped),
+        lambda w: w[CORRUPT_FIELD].isNull()
+        & (F.coalesce(F.size(w["xs_any"]), F.lit(0)) == 1)
+        & (F.btrim(F.coalesce(w["_VALUE"], F.lit("")), F.lit(" \t\n\r")) == ""),
+    )
+    return F.when(plain, F.lit(True)).otherwise(F.get(alone, 0))
 
 
 def parse_paths(xml: Column | str, paths: Iterable[str], mode: str = FAILFAST) -> Column:
@@ -103,24 +120,24 @@ def parse_paths(xml: Column | str, paths: Iterable[str], mode: str = FAILFAST) -
     going and fills ``_corrupt_record`` with the raw text of a malformed document.
     """
     paths = list(paths)
-    x = _col(xml)
+    x = _document(xml)
     options = {"mode": mode, "ignoreSurroundingSpaces": "false"}
     if mode == PERMISSIVE:
         options["columnNameOfCorruptRecord"] = CORRUPT_FIELD
         parsed = F.from_xml(x, paths_schema(paths, with_corrupt=True), options)
-        return _permissive(x, parsed)
+        return _permissive(_col(xml), parsed)
     parsed = F.from_xml(x, paths_schema(paths), options)
     return F.when(
-        x.isNotNull() & ~well_formed_tail(x),
+        x.isNotNull() & ~has_single_root(x),
         F.raise_error(F.lit("malformed XML document: content after the root element")),
     ).otherwise(parsed)
 
 
 def _permissive(x: Column, parsed: Column) -> Column:
     # Content after the root is malformed too; mark it the way the parser marks the rest.
-    bad_tail = x.isNotNull() & ~well_formed_tail(x)
+    bad_tail = x.isNotNull() & ~has_single_root(x)
     return parsed.withField(
-        CORRUPT_FIELD, F.when(bad_tail, x).otherwise(parsed.getField(CORRUPT_FIELD))
+        CORRUPT_FIELD, F.when(bad_tail | parsed.getField(CORRUPT_FIELD).isNotNull(), x)
     )
 
 
@@ -143,7 +160,13 @@ def _text_before_child(xml: Column, parts: Sequence[str]) -> Column:
     # child element precedes; the first of them is the text before any child.
     steps = "/".join(parts)
     expr = f"(/*/{steps})[1]/text()[not(preceding-sibling::*)]"
-    return F.nullif(F.xpath_string(xml, F.lit(expr)), F.lit(""))
+    return F.nullif(F.xpath_string(_document(xml), F.lit(expr)), F.lit(""))
+
+
+def _in_other_case(xml: Column, parts: Sequence[str]) -> Column:
+    """True when the document has a tag that differs from one of ``parts`` only by case."""
+    names = "|".join(re.escape(p) for p in parts)
+    return xml.rlike(rf"(?i)<(?!(?-i:{names})[\s/>])(?:{names})[\s/>]")
 
 
 def first_text(parsed: Column, path: str, xml: Column | str | None = None) -> Column:
@@ -151,13 +174,15 @@ def first_text(parsed: Column, path: str, xml: Column | str | None = None) -> Co
 
     Spark's XML reader gives the inner markup of an element that holds child elements. When
     the raw document ``xml`` is given, such a value (it contains '<') is replaced by the text
-    before the first child, read with XPath; only those rare rows pay for a second parse.
+    before the first child, read with XPath, and so is the value of a document that has the path's
+    tags in another case; only those rare rows pay for a second parse.
     """
     parts = _split(path)
     value = _first_below(parsed, parts)
     if xml is None:
         return value
-    return F.when(value.contains("<"), _text_before_child(_col(xml), parts)).otherwise(value)
+    again = _in_other_case(_col(xml), parts) | value.contains("<")
+    return F.when(again, _text_before_child(_col(xml), parts)).otherwise(value)
 
 
 def xml_first_text(xml: Column | str, path: str, mode: str = FAILFAST) -> Column:

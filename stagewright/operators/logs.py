@@ -60,11 +60,12 @@ def stage_logs(logs: DataFrame, mode: str = FAILFAST, date_format: str = LOG_DAT
 def parse_logs_permissive(logs: DataFrame) -> DataFrame:
     """Raw logs with ``malformed`` (bool) and the parsed ``info`` struct; never fails."""
     parsed = logs.select("id_review", "log", parse_log("log", PERMISSIVE).alias(_DOC))
+    malformed = F.coalesce(is_malformed(F.col(_DOC)), F.lit(False))
     return parsed.select(
         "id_review",
         "log",
-        F.coalesce(is_malformed(F.col(_DOC)), F.lit(False)).alias("malformed"),
-        log_info(F.col(_DOC), F.col("log")).alias("info"),
+        malformed.alias("malformed"),
+        log_info(F.col(_DOC), F.when(~malformed, F.col("log"))).alias("info"),
     )
 
 
