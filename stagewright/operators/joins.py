@@ -1,13 +1,10 @@
-"""Equi-joins that must emit every pair, made safe for hot keys.
+"""Equi-joins that must emit every pair, with the work of a key in proportion to its pairs.
 
-When one key holds a large share of a side (one review id with millions of log rows, say), a
-plain shuffle join sends all its rows to one task. ``pairs_join`` first finds the hot keys of
-each side: keys with at least ``min_hot_rows`` rows, at most ``max_hot_keys`` per side (the most
-frequent), so the set it broadcasts has a fixed bound. For a hot key, the side holding more of
-its rows is spread over ``buckets`` salt values by a hash of the whole row (deterministic, so a
-retried task gives the same split), and the other side's rows of that key are copied once per
-salt value. Every pair is then produced exactly once, by one of ``buckets`` tasks instead of a
-single one. Other keys join as usual on salt 0.
+A key with many rows on both sides makes the product of the two counts. ``pairs_join`` counts these products
+first and gives each key buckets by its share of all pairs. A key with several buckets has the rows of its larger
+side dealt over them by a hash of the whole row (the same for a retried task) and the rows of the
+other side copied to each, so every pair is made exactly once. Shares add up to one, so fewer than
+``parts`` keys can have more than one bucket: the broadcast list of them is bounded without a cut.
 """
 
 from __future__ import annotations
@@ -16,30 +13,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALT = "_salt"
-_SPREAD_LEFT = "_spread_left"
-_SPREAD_RIGHT = "_spread_right"
-
-
-def hot_keys(keys: DataFrame, key: str, min_hot_rows: int, max_hot_keys: int, count_col: str) -> DataFrame:
-    """The most frequent keys holding at least ``min_hot_rows`` rows (at most ``max_hot_keys``)."""
-    counts = keys.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
-    return (
-        counts.filter(F.col(count_col) >= min_hot_rows)
-        .orderBy(F.col(count_col).desc(), F.col(key))
-        .limit(max_hot_keys)
+_BUCKETS = "_buckets"
+_LEFT_LARGER = "_left_larger"
+
+
+def key_buckets(left_keys: DataFrame, right_keys: DataFrame, key: str, parts: int) -> DataFrame:
+    """Keys that hold more than one of ``parts`` equal shares of all pairs, with their number of buckets."""
+    count = lambda df, name: df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias(name))
+    both = count(left_keys, "_nl").join(count(right_keys, "_nr"), key)
+    both = both.withColumn("_pairs", F.col("_nl").cast("double") * F.col("_nr"))
+    total = both.agg(F.sum("_pairs")).scalar()
+    buckets = F.ceil(F.col("_pairs") * parts / total).cast("int")
+    return both.select(key, buckets.alias(_BUCKETS), (F.col("_nl") > F.col("_nr")).alias(_LEFT_LARGER)).where(
+        F.col(_BUCKETS) > 1
     )
 
 
-def _salted(df: DataFrame, hot: DataFrame, key: str, spread: str, copy: str, buckets: int) -> DataFrame:
+def _salted(df: DataFrame, split: DataFrame, key: str, larger: Column) -> DataFrame:
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    all_salts = F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint"))
-    salts: Column = (
-        F.when(F.coalesce(F.col(spread), F.lit(False)), F.array(F.pmod(row_hash, F.lit(buckets))))
-        .when(F.coalesce(F.col(copy), F.lit(False)), all_salts)
-        .otherwise(F.array(F.lit(0).cast("bigint")))
+    salts = (
+        F.when(F.col(_BUCKETS).isNull(), F.array(F.lit(0)))
+        .when(larger, F.array(F.pmod(row_hash, F.col(_BUCKETS)).cast("int")))
+        .otherwise(F.sequence(F.lit(0), F.col(_BUCKETS) - 1))
     )
-    joined = df.join(hot, key, "left")
-    return joined.withColumn(_SALT, F.explode(salts)).drop(_SPREAD_LEFT, _SPREAD_RIGHT)
+    return df.join(split, key, "left").withColumn(_SALT, F.explode(salts)).drop(_BUCKETS, _LEFT_LARGER)
 
 
 def pairs_join(
@@ -48,26 +45,17 @@ def pairs_join(
     key: str,
     right_keys: DataFrame | None = None,
     left_keys: DataFrame | None = None,
-    min_hot_rows: int = 100_000,
-    max_hot_keys: int = 1000,
-    buckets: int = 64,
+    parts: int = 1024,
 ) -> DataFrame:
-    """Inner equi-join of ``left`` and ``right`` on ``key`` with hot keys salted.
+    """Inner equi-join of ``left`` and ``right`` on ``key``, keys with many pairs split over tasks.
 
     ``left_keys`` / ``right_keys`` (default: the sides themselves) are where key frequencies
     are counted; pass a cheap source of the same keys, such as the raw table's key column, to
     avoid recomputing an expensive side. The result has the columns of ``left`` and ``right``
     (``key`` once).
     """
-    lk = (left_keys if left_keys is not None else left).select(key)
-    rk = (right_keys if right_keys is not None else right).select(key)
-    hot_left = hot_keys(lk, key, min_hot_rows, max_hot_keys, "_nl")
-    hot_right = hot_keys(rk, key, min_hot_rows, max_hot_keys, "_nr")
-    both = hot_left.join(hot_right, key, "full_outer")
-    nl, nr = F.coalesce(F.col("_nl"), F.lit(0)), F.coalesce(F.col("_nr"), F.lit(0))
-    hot = F.broadcast(
-        both.select(key, (nl > nr).alias(_SPREAD_LEFT), (nl <= nr).alias(_SPREAD_RIGHT))
-    )
-    salted_left = _salted(left, hot, key, _SPREAD_LEFT, _SPREAD_RIGHT, buckets)
-    salted_right = _salted(right, hot, key, _SPREAD_RIGHT, _SPREAD_LEFT, buckets)
+    counted_left, counted_right = (left if left_keys is None else left_keys).select(key), (right if right_keys is None else right_keys).select(key)
+    split = F.broadcast(key_buckets(counted_left, counted_right, key, parts))
+    salted_left = _salted(left, split, key, F.col(_LEFT_LARGER))
+    salted_right = _salted(right, split, key, ~F.col(_LEFT_LARGER))
     return salted_left.join(salted_right, [key, _SALT], "inner").drop(_SALT)

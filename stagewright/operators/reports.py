@@ -145,14 +145,12 @@ def repeated_lines(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Distinct rows of ``later`` also present in ``earlier`` (exact text, nulls equal), with
     their number of copies on each side."""
     cols = later.columns
-    if list(earlier.columns) != list(cols):
-        earlier = earlier.toDF(*cols)
-    late = later.groupBy(*cols).agg(F.count(F.lit(1)).alias("late_copies"))
-    early = earlier.groupBy(*cols).agg(F.count(F.lit(1)).alias("earlier_copies"))
-    early = early.select(*[F.col(c).alias(f"_e_{c}") for c in cols], "earlier_copies")
-    cond = [F.col(c).eqNullSafe(F.col(f"_e_{c}")) for c in cols]
-    joined = late.join(early, cond, "inner")
-    return joined.select(*cols, "late_copies", "earlier_copies")
+    both = later.withColumn("_late", F.lit(1)).unionAll(earlier.toDF(*cols).withColumn("_late", F.lit(0)))
+    return (
+        both.groupBy(*cols)
+        .agg(F.sum("_late").alias("late_copies"), F.sum(1 - F.col("_late")).alias("earlier_copies"))
+        .where("late_copies > 0 and earlier_copies > 0")
+    )
 
 
 def approx_distinct_customers_by_country(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -266,11 +264,10 @@ def review_log_pairs(
     reviews: DataFrame,
     staged_logs: DataFrame,
     log_ids: DataFrame | None = None,
-    min_hot_rows: int = 100_000,
 ) -> DataFrame:
     """Every review row with every log row of the same review id (inner equi-join).
 
-    Review ids with very many review or log rows are spread over several tasks (see
+    Review ids with a large share of all pairs are spread over several tasks (see
     ``pairs_join``); ``log_ids`` is a cheap source of the logs' review ids for finding them.
     """
     flagged = reviews.filter(F.col("id_review").isNotNull()).select(
@@ -279,9 +276,7 @@ def review_log_pairs(
     logs = staged_logs.filter(F.col("id_review").isNotNull()).select(
         "id_review", "log_date", "device", "location", "os"
     )
-    pairs = pairs_join(
-        flagged, logs, "id_review", right_keys=log_ids, left_keys=reviews, min_hot_rows=min_hot_rows
-    )
+    pairs = pairs_join(flagged, logs, "id_review", right_keys=log_ids, left_keys=reviews)
     return pairs.select("id_review", "cid", "positive_review", "log_date", "device", "location", "os")
 
 

@@ -26,7 +26,7 @@ from stagewright.operators.purchases import load_ready_rows, load_violations
 from stagewright.sources import jdbc
 from stagewright.schemas import EXPORT_COLUMNS, INVOICE_DATE_FORMATS
 from stagewright.sources.csv import export_csv, read_raw_purchases
-from stagewright.sources.staging import ERROR_IF_EXISTS
+from stagewright.sources.staging import ERROR_IF_EXISTS, OVERWRITE, refuse_existing
 from stagewright.sources.tables import (
     LoadResult,
     append_by_position,
@@ -81,7 +81,11 @@ def purchase_load_and_export(
     location: str | None = None,
     mode: str = ERROR_IF_EXISTS,
 ) -> LoadResult:
-    """Load the raw file, then (only if the load succeeded) export the whole table."""
+    """Load the raw file, then (only if the load succeeded) export the whole table.
+
+    An export path that ``mode`` does not allow to replace is refused before anything is loaded.
+    """
+    refuse_existing(spark, output_path, mode)
     result = user_purchase_load(spark, csv_path, table, load_id, location)
     user_purchase_export(spark, table, output_path, mode)
     return result
@@ -119,15 +123,35 @@ def user_purchase_jdbc_export(
     export_csv(rows.select(*EXPORT_COLUMNS), output_path, mode)
 
 
+def purchase_jdbc_load_and_export(
+    spark: SparkSession,
+    csv_path: str,
+    url: str,
+    table: str,
+    output_path: str,
+    properties: dict[str, str] | None = None,
+    mode: str = ERROR_IF_EXISTS,
+) -> None:
+    """The same chain with the purchase table in a relational database."""
+    refuse_existing(spark, output_path, mode)
+    user_purchase_jdbc_load(spark, csv_path, url, table, properties)
+    user_purchase_jdbc_export(spark, url, table, output_path, properties=properties, mode=mode)
+
+
 def _main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Load raw purchases and stage the export.")
     parser.add_argument("--csv_file", required=True)
     parser.add_argument("--table", default="user_purchase")
     parser.add_argument("--output_path", required=True)
     parser.add_argument("--load_id")
+    parser.add_argument("--mode", default=ERROR_IF_EXISTS, choices=(ERROR_IF_EXISTS, OVERWRITE))
+    parser.add_argument("--jdbc_url", help="keep the table in this database instead of the catalog")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("stagewright-purchases").getOrCreate()
-    purchase_load_and_export(spark, args.csv_file, args.table, args.output_path, args.load_id)
+    if args.jdbc_url:
+        purchase_jdbc_load_and_export(spark, args.csv_file, args.jdbc_url, args.table, args.output_path, mode=args.mode)
+    else:
+        purchase_load_and_export(spark, args.csv_file, args.table, args.output_path, args.load_id, mode=args.mode)
 
 
 if __name__ == "__main__":

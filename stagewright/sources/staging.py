@@ -4,8 +4,8 @@ Spark's file writers commit task output at job end, but a failed job still leave
 folder at the target, and a job writing straight to the target cannot refuse safely once it has
 started. ``publish`` writes into a fresh hidden folder beside the target and renames it into
 place only after the write succeeded. On failure it removes only that hidden folder, which it
-made itself in the same call; an existing target is never touched unless the caller asks Spark
-to overwrite it.
+made itself in the same call. An overwrite also writes beside the old output first and then swaps the
+two by renames; the old output stays under a hidden name ending in ``.replaced`` until someone removes it.
 """
 
 from __future__ import annotations
@@ -68,8 +68,28 @@ def _delete_own(spark: SparkSession, path: str) -> None:
 
 def staging_path(path: str) -> str:
     """A fresh hidden sibling of ``path`` (leading underscore: Spark readers skip it)."""
-    parent, _, name = path.rstrip("/").rpartition("/")
-    return f"{parent}/_{name}.{uuid.uuid4().hex}.inprogress"
+    return _hidden_sibling(path, "inprogress")
+
+
+def _hidden_sibling(path: str, state: str) -> str:
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}_{name}.{uuid.uuid4().hex}.{state}"
+
+
+def _swap(spark: SparkSession, new: str, path: str) -> None:
+    old = _hidden_sibling(path, "replaced")
+    rename(spark, path, old)
+    try:
+        rename(spark, new, path)
+    except BaseException:
+        rename(spark, old, path)
+        raise
+
+
+def refuse_existing(spark: SparkSession, path: str, mode: str) -> None:
+    """Raise when ``mode`` does not allow an output at ``path`` that is already there."""
+    if mode.lower() in (ERROR_IF_EXISTS, "error") and path_exists(spark, path):
+        raise OutputExistsError(f"output path already exists: {path}")
 
 
 def publish(
@@ -81,24 +101,22 @@ def publish(
     """Run ``write(target, spark_mode)`` so that ``path`` receives the complete output or nothing.
 
     ``errorifexists`` (default) refuses an existing path before any work starts; ``ignore``
-    skips the write when the path exists; ``overwrite`` hands the path to Spark's own
-    overwrite. Returns True when output was written.
+    skips the write when the path exists; ``overwrite`` replaces it once the new output is
+    complete. Returns True when output was written.
     """
     mode = mode.lower()
     if mode not in _MODES:
         raise ValueError(f"unsupported write mode {mode!r}; appending to staged output is not allowed")
-    exists = path_exists(spark, path)
-    if exists and mode in (ERROR_IF_EXISTS, "error"):
-        raise OutputExistsError(f"output path already exists: {path}")
-    if exists and mode == IGNORE:
+    refuse_existing(spark, path, mode)
+    if mode == IGNORE and path_exists(spark, path):
         return False
-    if exists and mode == OVERWRITE:
-        write(path, OVERWRITE)
-        return True
     tmp = staging_path(path)
     try:
         write(tmp, ERROR_IF_EXISTS)
-        rename(spark, tmp, path)
+        if mode == OVERWRITE and path_exists(spark, path):
+            _swap(spark, tmp, path)
+        else:
+            rename(spark, tmp, path)
     except BaseException:
         _delete_own(spark, tmp)
         raise

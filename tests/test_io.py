@@ -20,7 +20,7 @@ from stagewright.sources.csv import (
     read_raw_purchases,
     write_csv,
 )
-from stagewright.sources.staging import OutputExistsError
+from stagewright.sources.staging import OutputExistsError, publish, staging_path
 from stagewright.sources.tables import create_purchase_table, describe_columns, scan_table
 
 AWKWARD_TEXT = [
@@ -252,3 +252,29 @@ def test_ignore_mode_keeps_existing_output(spark, scratch):
     assert calls == [] and sorted(os.listdir(path)) == before
     with pytest.raises(ValueError):
         publish(spark, path, lambda target, mode: None, mode="append")
+
+
+def test_failing_overwrite_keeps_the_earlier_output(spark, scratch):
+    path = f"{scratch}/kept"
+    spark.range(3).write.parquet(path)
+
+    def fail(target, mode):
+        spark.range(1).write.parquet(target)
+        raise RuntimeError("stopped midway")
+
+    with pytest.raises(RuntimeError, match="stopped midway"):
+        publish(spark, path, fail, "overwrite")
+    assert spark.read.parquet(path).count() == 3
+    publish(spark, path, lambda target, mode: spark.range(5).write.parquet(target), "overwrite")
+    assert spark.read.parquet(path).count() == 5
+
+
+def test_staging_folder_of_a_relative_path_is_relative():
+    assert staging_path("out").startswith("_out.")
+
+
+def test_refused_chain_loads_nothing(spark, scratch):
+    spark.range(1).write.parquet(f"{scratch}/taken")
+    with pytest.raises(OutputExistsError):
+        purchase_jobs.purchase_load_and_export(spark, f"{scratch}/missing.csv", "never_created", f"{scratch}/taken")
+    assert not spark.catalog.tableExists("never_created")

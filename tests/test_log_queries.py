@@ -172,7 +172,7 @@ def test_pairs_join_salts_hot_keys(spark):
     )
     right_rows = [("hot", f"R{i % 37}") for i in range(500)] + [("cold", "C1"), ("cold", "C1"), (None, "N")]
     right = spark.createDataFrame(right_rows, "k string, r string")
-    got = sorted(tuple(r) for r in pairs_join(left, right, "k", min_hot_rows=50, buckets=7).collect())
+    got = sorted(tuple(r) for r in pairs_join(left, right, "k", parts=7).collect())
     expected = sorted(
         (k, lv, rv) for k, lv in [("hot", "L1"), ("hot", "L2"), ("cold", "L3")] for k2, rv in right_rows if k2 == k
     )
@@ -191,6 +191,15 @@ def test_pairs_join_spreads_the_heavier_side(spark):
     ]
     left = spark.createDataFrame(left_rows, "k string, l string")
     right = spark.createDataFrame(right_rows, "k string, r string")
-    got = sorted(tuple(r) for r in pairs_join(left, right, "k", min_hot_rows=50, buckets=5).collect())
+    got = sorted(tuple(r) for r in pairs_join(left, right, "k", parts=5).collect())
     expected = sorted((k, lv, rv) for k, lv in left_rows for k2, rv in right_rows if k2 == k)
     assert got == expected
+
+
+def test_moderately_frequent_key_on_both_sides_is_split(spark):
+    from stagewright.operators.joins import key_buckets
+
+    left = spark.createDataFrame([("a",)] * 40 + [(str(i),) for i in range(60)], "k string")
+    right = spark.createDataFrame([("a",)] * 30 + [(str(i),) for i in range(60)], "k string")
+    split = {r.k: r["_buckets"] for r in key_buckets(left, right, "k", 100).collect()}
+    assert split == {"a": 96}  # 1200 of 1260 pairs
