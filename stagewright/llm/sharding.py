@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 
 from stagewright.llm.rows import packed, unit_hash, unpacked
 
-_KEY = "array<struct<a:bigint,b:bigint,c:bigint>>"
+_KEY = "array<struct<a:bigint,b:bigint>>"
 _KEYS_PER_RANGE = 24
 
 
-def _range_of(key: Column, splitters: list[tuple[int, int, int]]) -> Column:
+def _range_of(key: Column, splitters: list[tuple[int, int]]) -> Column:
     """Number of splitters at or below ``key``, by binary search."""
     if not splitters:
         return F.lit(0)
-    table = F.from_json(F.lit(json.dumps([dict(zip("abc", s, strict=True)) for s in splitters])), _KEY)
+    table = F.from_json(F.lit(json.dumps([dict(zip("ab", s, strict=True)) for s in splitters])), _KEY)
     steps = [1 << i for i in reversed(range(len(splitters).bit_length()))]
 
     def step(at: Column, width: Column) -> Column:
@@ -36,7 +36,7 @@ def _range_of(key: Column, splitters: list[tuple[int, int, int]]) -> Column:
     return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), step)
 
 
-def _quantiles(sample: list, per_range: float, draw: float) -> list[tuple[int, int, int]]:
+def _quantiles(sample: list, per_range: float, draw: float) -> list[tuple[int, int]]:
     """Keys at which the sampled bytes pass a multiple of ``per_range``."""
     cuts, seen = [], 0.0
     for row in sorted(sample, key=lambda r: tuple(r.key)):
@@ -58,9 +58,8 @@ def assign_shards(
 
     ``size`` is the row's weight (null or negative counts as 0), ``group`` the value whose equal
     rows should stay together, ``order`` what tells rows of a group apart. Nulls are values like
-    any other and repeated rows all keep their place. An empty table gives an empty table; input
-    columns named ``shard`` or ``slot`` are replaced. The input must read the same each time, as
-    tables and files do. The driver holds ranges and samples only: ``_KEYS_PER_RANGE`` keys for
+    any other. Rows repeated in both ``group`` and ``order`` all keep a place of their own, next to each other. An empty
+    table gives an empty table; input columns named ``shard`` or ``slot`` are replaced. The driver holds ranges and samples only: ``_KEYS_PER_RANGE`` keys for
     each ``rows_per_range`` rows.
     """
     if n_shards < 1:
@@ -68,20 +67,18 @@ def assign_shards(
     keyed = rows.select(
         packed(rows),
         F.greatest(F.coalesce(size.cast("long"), F.lit(0)), F.lit(0)).alias("size"),
-        F.struct(
-            F.xxhash64(group).alias("a"), F.xxhash64(order).alias("b"), F.monotonically_increasing_id().alias("c")
-        ).alias("key"),
+        F.struct(F.xxhash64(group).alias("a"), F.xxhash64(order).alias("b")).alias("key"),
     )
     n, total = keyed.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     n_ranges = max(16 * n_shards, n // rows_per_range)
     per_range = max(total / n_ranges, 1.0)
 
-    splitters: list[tuple[int, int, int]] = []
+    splitters: list[tuple[int, int]] = []
     full: list[int] | None = None
     keys = _KEYS_PER_RANGE
     while n > 1:
         draw = per_range / keys
-        drawn = unit_hash(F.col("key.a"), F.col("key.b"), F.col("key.c")) < F.col("size") / F.lit(draw)
+        drawn = unit_hash(F.col("key.a"), F.col("key.b")) < F.col("size") / F.lit(draw)
         pool = keyed.select("key", "size", _range_of(F.col("key"), splitters).alias("range")).where(drawn)
         if full is not None:
             pool = pool.where(F.col("range").isin(full))
@@ -92,10 +89,10 @@ def assign_shards(
         splitters = sorted(more.union(splitters))
         counted = (
             keyed.groupBy(_range_of(F.col("key"), splitters).alias("range"))
-            .agg(F.sum("size").alias("size"), F.count("*").alias("rows"), F.max("size").alias("largest"))
+            .agg(F.sum("size").alias("size"), F.count("*").alias("rows"), F.max("size").alias("largest"), (F.min("key") < F.max("key")).alias("divisible"))
             .collect()
         )
-        full = [r.range for r in counted if r.rows > 1 and r["size"] - r.largest > 2 * per_range]
+        full = [r.range for r in counted if r.divisible and r["size"] - r.largest > 2 * per_range]
         if not full or draw < 1:
             break
         keys *= 4
