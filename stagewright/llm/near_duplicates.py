@@ -4,10 +4,10 @@ A text's set holds its distinct shingles of five words. Each permutation keeps b
 the largest hash of the set, so half as many permutations fill a signature. Bands of signature values
 bring similar sets together. Documents with equal sets form one class and are compared once.
 
-Links are found in three passes, each confirmed by an exact count over the full sets. First every class
-is compared with the smallest-numbered class of the bands it shares, then with the most similar
-class of another group in each band. That joins large groups by a few comparisons for each member.
-What is left are bands with several groups; there all likely pairs between groups are counted.
+Links are found in two passes over the full sets. First every class is compared with one other: of the
+smallest-numbered members of its bands, the one that it shares most bands with. That joins large groups by
+one comparison for each member. Then each band that still holds several groups is gathered with its
+members' sets, and shared shingles are counted there. Only links that join two groups leave a task, so output never follows the number of pairs.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, LongType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructType
 
 from stagewright.llm.components import connected_components
 from stagewright.llm.rows import checkpointed, small_side
@@ -30,13 +30,8 @@ PERCENT = 75
 PERMUTATIONS = 80
 #: Signature values in a band. Two sets of similarity 0.75 miss all 40 bands once in four million.
 BAND = 4
-#: Share of equal signature values under which a pair is not worth an exact count: a similarity of 0.75
-#: falls short by five standard deviations.
-LIKELY = 0.58
-#: Signature values compared first; pairs with less than half the likely share there are dropped.
-GLANCE = 48
-#: Members of a band compared with each other in one task.
-CELL = 4096
+#: Shingles on each side of a comparison in one task, about.
+CELL_SHINGLES = 1 << 19
 
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(1 << 31, 1 << 32, PERMUTATIONS, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
@@ -102,14 +97,10 @@ def sketch(texts: pa.Array) -> pa.Array:
     )
 
 
-def _table(signatures: pd.Series | pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(signatures), np.uint32).reshape(-1, 2 * PERMUTATIONS)
-
-
 @F.arrow_udf(ArrayType(LongType()))
 def bands(signatures: pa.Array) -> pa.Array:
     """One key for each band of a signature."""
-    values = _table(signatures.to_pylist()).astype(np.uint64).reshape(len(signatures), -1, BAND)
+    values = np.frombuffer(b"".join(signatures.to_pylist()), np.uint32).astype(np.uint64).reshape(len(signatures), -1, BAND)
     keys = np.arange(values.shape[1], dtype=np.uint64)[None, :] + np.zeros((len(signatures), 1), np.uint64)
     for k in range(BAND):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + values[:, :, k])
@@ -117,14 +108,22 @@ def bands(signatures: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.view(np.int64).ravel()))
 
 
+def is_link(shared: np.ndarray | int, a: np.ndarray | int, b: np.ndarray | int) -> np.ndarray | bool:
+    """Whether sets of ``a`` and ``b`` shingles with ``shared`` common ones are similar enough."""
+    return (100 * shared >= PERCENT * (a + b - shared)) & (shared > 0)
+
+
 @F.arrow_udf(BooleanType())
 def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Whether 100 * shared >= 75 * joint shingles, counted on the whole sets."""
-    out, last = [], (None, None)
-    for (_, b), text, (_, a) in zip(_sets(right), left.to_pylist(), _sets(left), strict=True):
-        shared = len(np.intersect1d(a, b, assume_unique=True))
-        out.append(100 * shared >= PERCENT * (len(a) + len(b) - shared) and shared > 0)
-    return pa.array(out, pa.bool_())
+    """Whether two texts are linked, counted on the whole sets."""
+    both = zip(_sets(left), _sets(right), strict=True)
+    return pa.array([bool(is_link(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b))) for (_, a), (_, b) in both], pa.bool_())
+
+
+@F.arrow_udf(BinaryType())
+def shingle_set(texts: pa.Array) -> pa.Array:
+    """The sorted distinct shingles of each text, eight bytes each."""
+    return pa.array([own.tobytes() for _, own in _sets(texts)], pa.binary())
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -134,50 +133,76 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return checkpointed(pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b"))
 
 
-def _across(cell: pd.DataFrame, every: bool) -> pd.DataFrame:
-    """Pairs of one cell that belong to different groups and have likely signatures.
+def joining_links(cell: pd.DataFrame) -> pd.DataFrame:
+    """Links (a, b) that join the groups of a cell (id, component, shingles), fewer than it has members."""
+    ids, groups = cell.id.to_numpy(), cell.component.to_numpy().copy()
+    sizes = cell.shingles.str.len().to_numpy() // 8
+    flat = np.frombuffer(b"".join(cell.shingles), np.uint64)
+    order = np.argsort(flat, kind="stable")
+    holders = np.repeat(np.arange(len(ids)), sizes)[order]
+    new = np.concatenate([[True], np.diff(flat[order]) > 0])
+    begins = np.flatnonzero(new)
+    ends = np.append(begins[1:], len(flat))
+    number = np.empty(len(flat), np.int64)
+    number[order] = np.cumsum(new) - 1
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    labels, counts = np.unique(groups, return_counts=True)
+    links = []
+    for i in np.flatnonzero(groups != labels[counts.argmax()]):
+        if (groups == groups[i]).all():
+            break
+        own = number[first[i] : first[i + 1]]
+        own = own[ends[own] - begins[own] > 1]
+        if 100 * len(own) < PERCENT * sizes[i]:
+            continue
+        lists = [holders[x:y] for x, y in zip(begins[own].tolist(), ends[own].tolist(), strict=True)]
+        shared = np.bincount(np.concatenate(lists), minlength=len(ids))
+        near = np.flatnonzero(is_link(shared, sizes, sizes[i]) & (groups != groups[i]))
+        joined, at = np.unique(groups[near], return_index=True)
+        links += [(ids[i], ids[j]) for j in near[at]]
+        groups[np.isin(groups, joined)] = groups[i]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    Only each member's most similar one, or ``every`` such pair.
-    """
-    table, n = _table(cell.signature), cell.n.to_numpy()
-    ids, groups = cell.id.to_numpy(), cell.component.to_numpy()
-    others = np.flatnonzero(cell.minor.to_numpy())
-    found = [np.zeros((0, 2), np.int64)]
-    for i in np.flatnonzero(cell.owned.to_numpy()):
-        near = others[(groups[others] != groups[i]) & (100 * np.minimum(n[others], n[i]) >= PERCENT * np.maximum(n[others], n[i]))]
-        near = near[(table[near, :GLANCE] == table[i, :GLANCE]).mean(axis=1) >= LIKELY / 2]
-        alike = (table[near] == table[i]).mean(axis=1)
-        near = near[alike >= LIKELY]
-        if not every and len(near):
-            near = near[[alike[alike >= LIKELY].argmax()]]
-        found.append(np.stack([np.minimum(ids[near], ids[i]), np.maximum(ids[near], ids[i])], axis=1))
-    pairs = np.unique(np.concatenate(found), axis=0)
-    return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-
-def _open_pairs(met: DataFrame, classes: DataFrame, groups: DataFrame, every: bool) -> DataFrame:
-    """Pairs (a, b) that share a band, look similar and are in different groups.
-
-    In each band the members of its first class's group are dealt out over cells; the others are
-    compared with every cell.
+
+def _links_between_groups(met: DataFrame, classes: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) that join different groups of one band, each counted on the full sets.
+
+    Bands with the same members are compared once. The members of a band's largest group and the others are
+    dealt into parts of bounded size; each part of the others meets every part, the largest group's never
+    meet each other.
     """
-    grouped = met.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "id", F.coalesce("component", "id").alias("component")
+    grouped = (
+        met.join(groups.withColumnRenamed("node", "id"), "id", "left").join(classes.groupBy("id").agg(F.max("n").alias("n")), "id")
+        .select("band", "id", "n", F.coalesce("component", "id").alias("component"))
+    )
+    by_group = grouped.groupBy("band", "component").agg(
+        F.sum("n").alias("n"), F.count("*").alias("members"),
+        F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"),
     )
     open_bands = (
-        grouped.groupBy("band")
-        .agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"), F.min_by("component", "id").alias("major"))
-        .where("low < high").select("band", "major", F.ceil(F.col("members") / CELL).cast("int").alias("cells"))
+        by_group.groupBy("band")
+        .agg(
+            F.count("*").alias("groups"), F.max_by("component", F.struct("n", "component")).alias("major"), F.max("n").alias("most"),
+            F.sum("n").alias("n"), F.sum("members").alias("members"), F.sum("x").alias("x"), F.bit_xor("y").alias("y"),
+        )
+        .where("groups > 1").groupBy("members", "x", "y")
+        .agg(F.min_by(F.struct("band", "major", "most", "n"), "band").alias("one")).select("one.*")
+        .select(
+            "band", "major", F.ceil(F.col("most") / CELL_SHINGLES).cast("int").alias("parts"),
+            F.ceil((F.col("n") - F.col("most")) / CELL_SHINGLES).cast("int").alias("others"),
+        )
     )
-    own_cell = F.pmod(F.xxhash64("id"), F.col("cells")).cast("int")
-    cells = (
-        grouped.join(open_bands, "band")
-        .withColumn("minor", F.col("component") != F.col("major"))
-        .withColumn("cell", F.explode(F.when(F.col("minor"), F.sequence(F.lit(0), F.col("cells") - 1)).otherwise(F.array(own_cell))))
-        .select("band", "cell", "id", "component", "minor", (F.col("cell") == own_cell).alias("owned"))
-        .join(classes.select("id", "n", "signature"), "id")
+    is_major = F.col("component") == F.col("major")
+    own = F.pmod(F.xxhash64("id"), F.when(is_major, F.col("parts")).otherwise(F.col("others"))).cast("int")
+    with_major = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.struct((-1 - i).alias("i"), own.alias("j")))
+    with_others = F.transform(F.sequence(F.lit(0), F.col("others") - 1), lambda i: F.struct(F.least(i, own).alias("i"), F.greatest(i, own).alias("j")))
+    from_major = F.transform(F.sequence(F.lit(0), F.col("others") - 1), lambda j: F.struct((-1 - own).alias("i"), j.alias("j")))
+    cells = checkpointed(
+        grouped.drop("n").join(open_bands, "band")
+        .select("band", "id", "component", F.explode(F.when(is_major, from_major).otherwise(F.concat(with_major, with_others))).alias("cell"))
     )
-    return cells.groupBy("band", "cell").applyInPandas(lambda cell: _across(cell, every), "a long, b long").distinct()
+    sets = texts.join(small_side(cells.select("id").distinct()), "id", "left_semi").select("id", shingle_set("text").alias("shingles"))
+    return checkpointed(cells.join(sets, "id").groupBy("band", "cell").applyInPandas(joining_links, "a long, b long").distinct())
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -203,9 +228,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = _confirmed(closest, texts)
     groups = connected_components(links)
 
-    for every in (False, True):
-        links = links.unionAll(_confirmed(_open_pairs(met, classes, groups, every), texts))
-        groups = connected_components(links)
+    groups = connected_components(links.unionAll(_links_between_groups(met, classes, groups, texts)))
 
     members = sketches.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), "a", "b")
     leaders = classes.select("a", "b", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
