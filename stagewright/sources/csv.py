@@ -8,6 +8,8 @@ raw data as many files. Writers keep leading and trailing spaces (Spark trims th
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -31,16 +33,20 @@ def read_csv_strings(
 ) -> DataFrame:
     """CSV with a header; columns named by the header, every column text.
 
-    Empty fields, quoted or not, read as null.
+    Empty fields, quoted or not, read as null. All files need the same columns in the same order;
+    the read fails at a file whose header differs. Headers with unnamed columns cannot be compared.
     """
-    return (
+    reader = (
         spark.read.options(**READ_OPTIONS)
         .option("multiLine", str(multi_line).lower())
         .option("header", "true")
         .option("inferSchema", "false")
         .option("mode", mode)
-        .csv(path)
     )
+    found = reader.csv(path)
+    if any(re.fullmatch(r"_c\d+", name) for name in found.columns):
+        return found
+    return reader.option("enforceSchema", "false").schema(found.schema).csv(path)
 
 
 def read_csv_positional(

@@ -71,6 +71,17 @@ def test_empty_string_reads_as_null(spark, scratch):
     assert {r.v for r in read_csv_strings(spark, f"{scratch}/e").collect()} == {None}
 
 
+def test_files_with_other_column_order_are_not_misread(spark, scratch):
+    for name, header, row in [("a", "cid,review_str", "1,x"), ("b", "cid,review_str", "2,y")]:
+        spark.createDataFrame([(header,), (row,)], "value string").coalesce(1).write.text(f"{scratch}/same/{name}")
+    assert {tuple(r) for r in read_csv_strings(spark, f"{scratch}/same/*").collect()} == {("1", "x"), ("2", "y")}
+    spark.createDataFrame([("review_str,cid",), ("z,3",)], "value string").coalesce(1).write.text(f"{scratch}/same/c")
+    with pytest.raises(Exception, match="(?i)header|FAILED_READ_FILE"):
+        read_csv_strings(spark, f"{scratch}/same/*").collect()
+    spark.createDataFrame([(",cid",), ("0,5",)], "value string").coalesce(1).write.text(f"{scratch}/unnamed")
+    assert [r.cid for r in read_csv_strings(spark, f"{scratch}/unnamed").collect()] == ["5"]
+
+
 def test_avro_refuses_existing_path_and_keeps_it(spark, scratch):
     df = spark.createDataFrame([(t,) for t in AWKWARD_TEXT], "v string")
     path = f"{scratch}/avro"
