@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from stagewright.llm import near_duplicates
 from stagewright.llm.chat import render_perspectives
 from stagewright.llm.components import connected_components
 from stagewright.llm.context_tree import score_texts
@@ -143,6 +144,13 @@ def test_near_duplicates_match_brute_force(docs, no_docs):
     assert near_duplicate_groups(no_docs).count() == 0
 
 
+def test_near_duplicates_in_many_small_parts(docs, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CELL_SHINGLES", 150)
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda pairs, texts: pairs.select("a", "b").limit(0))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()}
+    assert got == brute_force_groups(made_up_texts())
+
+
 def test_components_of_chains_and_repeats(spark):
     links = [(i, i + 1) for i in range(40)] + [(60, 50), (60, 50), (70, 70), (None, 1)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
