@@ -1,8 +1,9 @@
 """Remove byte spans that an earlier document already holds, by a distributed merge of sorted suffixes.
 
-Every string of ``SPAN`` bytes is looked up by its anchor, the eight bytes in it with the smallest hash. Equal
-strings have equal anchors, so only the suffixes that begin at anchors are sorted, about one for each
-22 bytes. Tasks send them as sorted runs, each suffix as the length it shares with the one before and
+Every string of ``SPAN`` bytes is looked up by its anchor, the ``ANCHOR`` bytes in it with the smallest hash. Equal
+strings have equal anchors, so only suffixes that begin at anchors matter, and of these only those whose
+anchor occurs more than once. Blocks of documents first exchange the hashes of their anchors to learn which do.
+Then they send those suffixes as sorted runs, each as the length it shares with the one before and
 the bytes after that. A loser tree merges the runs; it knows how much of each suffix agrees with the last one
 taken and compares only what follows. Neighbours that share enough bytes are then resolved to the smallest
 document for each string.
@@ -12,6 +13,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,25 +22,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from stagewright.llm.textbytes import Piece, mix, pieces
+from stagewright.llm.textbytes import Piece, gram_hashes, pieces
 
 SPAN = 50
-ANCHOR = 8
-#: Text that goes into one sorted run, and text whose suffixes meet in one merge, about.
+ANCHOR = 16
+#: Text in one block, which gives one sorted run for each merge, and text whose suffixes meet in one merge, about.
 RUN_BYTES = 8 << 20
 MERGE_BYTES = 16 << 20
 
+_RUN = pa.schema([
+    ("merge", pa.int64()), ("lengths", pa.list_(pa.int32())), ("rests", pa.list_(pa.binary())), ("befores", pa.list_(pa.binary())),
+    ("counts", pa.list_(pa.int32())), ("ids", pa.list_(pa.int64())), ("prints", pa.list_(pa.int64())), ("firsts", pa.list_(pa.int64())),
+])
+_RUN_DDL = (
+    "merge long, lengths array<int>, rests array<binary>, befores array<binary>, counts array<int>, "
+    "ids array<long>, prints array<long>, firsts array<long>"
+)
 
-def anchors(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text, anchor, first, last) for each run of ``SPAN``-byte strings, by start, that share an anchor."""
+
+def anchors(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, anchor, first, last, hash) for each run of ``SPAN``-byte strings, by start, that share an anchor."""
     data, width = piece.data, SPAN - ANCHOR + 1
     none = np.zeros(0, np.int64)
     if len(data) < SPAN:
-        return none, none, none, none
-    grams = np.zeros(len(data) - ANCHOR + 1, np.uint64)
-    for k in range(ANCHOR):
-        grams |= data[k : k + len(grams)].astype(np.uint64) << np.uint64(8 * k)
-    least = (mix(grams) >> np.uint64(32) << np.uint64(32)) | np.arange(len(grams), dtype=np.uint64)
+        return none, none, none, none, none.astype(np.uint64)
+    grams = gram_hashes(data, ANCHOR)
+    least = (grams >> np.uint64(32) << np.uint64(32)) | np.arange(len(grams), dtype=np.uint64)
     reach = 1
     while 2 * reach <= width:
         least = np.minimum(least[:-reach], least[reach:])
@@ -48,11 +58,11 @@ def anchors(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     text = np.repeat(np.arange(len(piece.offsets) - 1), np.diff(piece.offsets))
     starts = np.flatnonzero(text[: len(at)] == text[SPAN - 1 :])
     if not len(starts):
-        return none, none, none, none
+        return none, none, none, none, none.astype(np.uint64)
     at, text = at[starts], text[starts]
     new = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (text[1:] != text[:-1])]))
     last = np.append(new[1:], len(at)) - 1
-    return text[new], at[new], starts[new], starts[last]
+    return text[new], at[new], starts[new], starts[last], grams[at[new]]
 
 
 def shared_length(a: bytes, b: bytes, known: int) -> int:
@@ -103,102 +113,128 @@ def merge_runs(runs: list[tuple[list[int], list[bytes]]]) -> Iterator[tuple[int,
             node //= 2
 
 
-def _run_rows(found: list[tuple], n_merges: int) -> Iterator[pa.RecordBatch]:
-    """Sorted, front-coded runs of (suffix, before, id, print, first), one for each merge."""
-    by_merge: dict[int, list[tuple]] = {}
-    for row in found:
-        by_merge.setdefault(hash_bytes(row[0][:ANCHOR]) % n_merges, []).append(row)
-    for merge, rows in by_merge.items():
+def _run_rows(found: dict[int, list[tuple]]) -> Iterator[pa.RecordBatch]:
+    """For each merge, its rows (suffix, before, id, print, first) as a sorted, front-coded run.
+
+    Equal (suffix, before) stand once, with all their places.
+    """
+    for merge, rows in found.items():
         rows.sort()
-        lengths, rests, last = [], [], b""
-        for suffix, *_ in rows:
+        lengths, rests, befores, counts, last = [], [], [], [], b""
+        for (suffix, before), same in groupby(rows, itemgetter(0, 1)):
             lengths.append(shared_length(last, suffix, 0))
             rests.append(suffix[lengths[-1] :])
+            befores.append(before)
+            counts.append(sum(1 for _ in same))
             last = suffix
-        _, before, ids, prints, firsts = zip(*rows, strict=True)
-        yield pa.RecordBatch.from_pydict({
-            "merge": [merge], "lengths": pa.array([lengths], pa.list_(pa.int32())), "rests": pa.array([rests], pa.list_(pa.binary())),
-            "before": pa.array([before], pa.list_(pa.binary())), "ids": [ids], "prints": [prints], "firsts": [firsts],
-        })
-
-
-def hash_bytes(x: bytes) -> int:
-    """A number that is the same in every process."""
-    return int.from_bytes(x, "little") * 0x9E3779B97F4A7C15 % (1 << 64) >> 20
+        _, _, ids, prints, firsts = zip(*rows, strict=True)
+        columns = [merge, lengths, rests, befores, counts, ids, prints, firsts]
+        yield pa.RecordBatch.from_arrays([pa.array([c], f.type) for c, f in zip(columns, _RUN, strict=True)], schema=_RUN)
 
 
 def _known_earlier(group: list[tuple]) -> Iterator[tuple[int, int, int, int]]:
-    """(id, print, start, stop) of the bytes that a smaller id holds too; ``group`` shares an anchor."""
-    owners: dict[tuple[bytes, bytes], int] = {}
-    for suffix, before, doc, *_ in group:
-        owners[suffix, before] = min(doc, owners.get((suffix, before), doc))
-    strings: dict[tuple[int, bytes], int] = {}
+    """(id, print, start, stop) of the bytes that a smaller id holds too.
 
-    def each(suffix: bytes, before: bytes) -> Iterator[tuple[int, bytes]]:
-        whole = before + suffix
-        for at in range(len(whole) - SPAN + 1):
-            yield len(before) - at, whole[at : at + SPAN]
-
-    for (suffix, before), doc in owners.items():
-        for string in each(suffix, before):
-            strings[string] = min(doc, strings.get(string, doc))
-    least = {pair: [strings[s] for s in each(*pair)] for pair in owners}
-    for suffix, before, doc, mark, first in group:
-        covered = [at for at, owner in enumerate(least[suffix, before]) if owner < doc]
-        start = None
-        for i, at in enumerate(covered):
-            start = at if start is None else start
-            if i + 1 == len(covered) or covered[i + 1] != at + 1:
-                yield doc, mark, first + start, first + at + SPAN
-                start = None
+    ``group`` has (suffix, before, places) that share an anchor; places are (id, print, first).
+    """
+    strings: dict[tuple[int, bytes], int] = {}
+    seen = []
+    for suffix, before, places in group:
+        whole, doc = before + suffix, min(places)[0]
+        own = [(len(before) - at, whole[at : at + SPAN]) for at in range(len(whole) - SPAN + 1)]
+        for string in own:
+            if strings.get(string, doc) >= doc:
+                strings[string] = doc
+        seen.append((own, places))
+    for own, places in seen:
+        least = [strings[string] for string in own]
+        lowest, highest = min(least), max(least)
+        for doc, mark, first in places:
+            if doc > highest:
+                yield doc, mark, first, first + len(least) - 1 + SPAN
+            elif doc > lowest:
+                for earlier, run in groupby(enumerate(least), lambda x: x[1] < doc):
+                    if earlier:
+                        at = [i for i, _ in run]
+                        yield doc, mark, first + at[0], first + at[-1] + SPAN
 
 
 def _resolve(runs: pa.Table) -> pa.Table:
     columns = runs.to_pydict()
+    ends = [np.cumsum(counts).tolist() for counts in columns["counts"]]
     out: list[tuple[int, int, int, int]] = []
     group: list[tuple] = []
     held: tuple | None = None  # the suffix before, until the one after shows what both share
 
-    def settle(row: tuple | None, shared_before: int, shared_after: int) -> None:
-        if row and max(shared_before, shared_after) >= SPAN - len(row[1]):
-            group.append(row)
+    def settle(shared_before: int, shared_after: int) -> None:
+        if held is None:
+            return
+        suffix, run, place = held
+        before, count, end = columns["befores"][run][place], columns["counts"][run][place], ends[run][place]
+        if count > 1 or max(shared_before, shared_after) >= SPAN - len(before):
+            group.append((suffix, before, list(zip(*(columns[c][run][end - count : end] for c in ("ids", "prints", "firsts")), strict=True))))
 
     held_shared = 0
     for run, place, shared, suffix in merge_runs(list(zip(columns["lengths"], columns["rests"], strict=True))):
-        settle(held, held_shared, shared)
+        settle(held_shared, shared)
         if shared < ANCHOR and group:
             out += _known_earlier(group)
             group.clear()
-        held = (suffix, *(columns[c][run][place] for c in ("before", "ids", "prints", "firsts")))
-        held_shared = shared
-    settle(held, held_shared, 0)
+        held, held_shared = (suffix, run, place), shared
+    settle(held_shared, 0)
     out += _known_earlier(group)
     doc, mark, start, stop = zip(*out, strict=True) if out else ((), (), (), ())
     return pa.table({"doc_id": pa.array(doc, pa.int64()), "print": pa.array(mark, pa.int64()), "start": pa.array(start, pa.int64()), "stop": pa.array(stop, pa.int64())})
 
 
+def _numbers(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64)
+
+
+def repeated_anchors(blocks: DataFrame, n_merges: int) -> DataFrame:
+    """(block, hashes): for each block of ``blocks`` its anchors that also occur elsewhere, as packed 64-bit hashes."""
+
+    def listed(block: tuple, docs: pa.Table) -> pa.Table:
+        grams = np.concatenate([np.zeros(0, np.uint64)] + [anchors(piece)[4] for piece in pieces(docs.column("text"))])
+        grams, counts = np.unique(grams, return_counts=True)
+        merge = grams % np.uint64(n_merges)
+        rows = [(m, grams[own & (counts == 1)].tobytes(), grams[own & (counts > 1)].tobytes()) for m in np.unique(merge) for own in [merge == m]]
+        merges, once, often = zip(*rows, strict=True) if rows else ((), (), ())
+        return pa.table({"block": pa.array([block[0].as_py()] * len(rows), pa.int64()), "merge": pa.array(merges, pa.int64()), "once": pa.array(once, pa.binary()), "often": pa.array(often, pa.binary())})
+
+    def shared(lists: pa.Table) -> pa.Table:
+        grams, counts = np.unique(np.concatenate([_numbers(lists.column("once")), np.repeat(_numbers(lists.column("often")), 2)]), return_counts=True)
+        repeated = grams[counts > 1]
+        own = [np.intersect1d(np.frombuffer(x, np.uint64), repeated, assume_unique=True).tobytes() + y for x, y in zip(lists.column("once").to_pylist(), lists.column("often").to_pylist(), strict=True)]
+        return pa.table({"block": lists.column("block"), "hashes": pa.array(own, pa.binary())})
+
+    lists = blocks.groupBy("block").applyInArrow(listed, "block long, merge long, once binary, often binary")
+    return lists.groupBy("merge").applyInArrow(shared, "block long, hashes binary")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, print, start, stop): byte ranges of ``docs`` (doc_id, text, print) that a smaller doc_id holds too."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_merges = size // MERGE_BYTES + 1
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, held = [], 0
-        for batch in batches:
-            ids, prints = batch.column("doc_id").to_numpy(), batch.column("print").to_numpy()
-            for piece in pieces(batch.column("text")):
-                raw, row = piece.data.tobytes(), piece.first
-                for text, at, first, last in zip(*(x.tolist() for x in anchors(piece)), strict=True):
-                    # the suffix ends with the last string that has this anchor
-                    found.append((raw[at : last + SPAN], raw[first:at], int(ids[row + text]), int(prints[row + text]), first - int(piece.offsets[text])))
-                held += len(raw)
-                if held >= RUN_BYTES:
-                    yield from _run_rows(found, n_merges)
-                    found, held = [], 0
-        yield from _run_rows(found, n_merges)
-
-    kind = "merge long, lengths array<int>, rests array<binary>, before array<binary>, ids array<long>, prints array<long>, firsts array<long>"
-    sent = docs.select("doc_id", "text", "print").where("doc_id is not null and text is not null").mapInArrow(runs, kind)
+    n_merges, n_blocks = size // MERGE_BYTES + 1, size // RUN_BYTES + 1
+
+    def runs(docs: pa.Table, lists: pa.Table) -> pa.Table:
+        wanted = np.sort(_numbers(lists.column("hashes")))
+        ids, prints = docs.column("doc_id").to_numpy(), docs.column("print").to_numpy()
+        found: dict[int, list[tuple]] = {}
+        for piece in pieces(docs.column("text")) if len(wanted) else ():
+            raw, (text, at, first, last, gram) = piece.data.tobytes(), anchors(piece)
+            keep = wanted[np.minimum(np.searchsorted(wanted, gram), len(wanted) - 1)] == gram
+            text, at, first, last, gram = (x[keep] for x in (text, at, first, last, gram))
+            own, merge = text + piece.first, gram % np.uint64(n_merges)
+            places = (ids[own], prints[own], first - piece.offsets[text], merge, at, first, last)
+            for doc, mark, start, m, a, f, z in zip(*(x.tolist() for x in places), strict=True):
+                # the suffix ends with the last string that has this anchor
+                found.setdefault(m, []).append((raw[a : z + SPAN], raw[f:a], doc, mark, start))
+        return pa.Table.from_batches(_run_rows(found), _RUN)
+
+    block = F.pmod(F.xxhash64("doc_id", "print"), F.lit(n_blocks)).alias("block")
+    blocks = docs.where("doc_id is not null and text is not null").select("doc_id", "text", "print", block)
+    sent = blocks.groupBy("block").cogroup(repeated_anchors(blocks, n_merges).groupBy("block")).applyInArrow(runs, _RUN_DDL)
     return sent.groupBy("merge").applyInArrow(_resolve, "doc_id long, print long, start long, stop long")
 
 

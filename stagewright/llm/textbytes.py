@@ -95,3 +95,11 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, n)[:n], out=sums[1:])
     hashes = (sums[end] - sums[begin]) * _powers(_INVERSE, n)[begin]
     return mix(hashes + (end - begin).astype(np.uint64)), np.searchsorted(begin, offsets)
+
+
+def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash for each run of ``size`` bytes in ``data``, by where it starts."""
+    n = len(data)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, n)[:n], out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * _powers(_INVERSE, n)[: n - size + 1])

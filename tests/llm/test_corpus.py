@@ -21,6 +21,7 @@ from stagewright.llm.decontamination import find_quotations, without_quotations
 from stagewright.llm.language_id import codewords, identify, train
 from stagewright.llm.mixing import mix_sources
 from stagewright.llm.near_duplicates import near_duplicate_groups
+from stagewright.llm import repeated_spans
 from stagewright.llm.repeated_spans import merge_runs, remove_repeated_spans, shared_length
 from stagewright.llm.sharding import assign_shards
 from stagewright.llm.token_counts import document_tokens
@@ -157,7 +158,11 @@ def test_components_of_chains_and_repeats(spark):
     assert got == {i: 0 for i in range(41)} | {50: 50, 60: 50}
 
 
-def test_repeated_spans_match_brute_force(docs, no_docs):
+@pytest.mark.parametrize("block_bytes", [None, 2000])
+def test_repeated_spans_match_brute_force(docs, no_docs, monkeypatch, block_bytes):
+    if block_bytes:  # many small blocks and merges
+        monkeypatch.setattr(repeated_spans, "RUN_BYTES", block_bytes)
+        monkeypatch.setattr(repeated_spans, "MERGE_BYTES", block_bytes)
     texts = [(t or "").encode() for t in made_up_texts()]
     seen: dict[bytes, int] = {}
     for i, t in enumerate(texts):
