@@ -204,6 +204,12 @@ def word_counts(reviews: DataFrame) -> DataFrame:
     )
 
 
+def word_counts_by_customer(reviews: DataFrame) -> DataFrame:
+    """Per cid text (null is a group) and word: occurrences, after stop-word removal."""
+    words = reviews.select("cid", F.explode(words_for_counting("review_str")).alias("word"))
+    return words.groupBy("cid", "word").agg(F.count("*").alias("occurrences"))
+
+
 def top_words_by_sentiment(reviews: DataFrame, k: int = 20) -> DataFrame:
     """For positive (1) and other (0) reviews, the ``k`` most frequent words, ranked."""
     # Flag and word list are computed per review below the explode; written in the same select

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stagewright.operators import purchases as ops
-from stagewright.operators import reports
+from stagewright.operators import reports, shopping
 from stagewright.plans.raw import (
     MOVIE_REVIEW,
     PURCHASE_FILE,
@@ -174,6 +174,72 @@ FROM s LEFT JOIN r ON s.customer_id = r.customer_id
 """
 
 
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer scored from 1 to 5 on how recently, how often and for how much they bought."""
+    return shopping.customer_rfm_scores(read_table(spark, data_dir, PURCHASE_HISTORY))
+
+
+_SALE_SQL = "NOT coalesce(starts_with(invoice_number, 'C'), false)"
+CUSTOMER_RFM_SCORES_SQL = f"""
+WITH c AS (SELECT customer_id, max(invoice_date) FILTER (WHERE {_SALE_SQL}) AS last_purchase,
+                  count(DISTINCT invoice_number) FILTER (WHERE {_SALE_SQL}) AS invoices,
+                  CAST(coalesce(sum(quantity * unit_price), 0) AS DECIMAL(38,3)) AS amount
+           FROM purchase_history GROUP BY customer_id HAVING bool_or({_SALE_SQL}))
+SELECT *, CAST(1 + (rank() OVER (ORDER BY last_purchase NULLS FIRST) - 1) * 5 // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + (rank() OVER (ORDER BY invoices) - 1) * 5 // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + (rank() OVER (ORDER BY amount) - 1) * 5 // count(*) OVER () AS INTEGER) AS monetary_score
+FROM c
+"""
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products sold on the same invoice, how often, and how much more often than chance."""
+    return shopping.products_bought_together(read_table(spark, data_dir, PURCHASE_HISTORY))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH h AS (SELECT DISTINCT invoice_number, stock_code FROM purchase_history
+           WHERE invoice_number IS NOT NULL AND stock_code IS NOT NULL AND {_SALE_SQL}),
+     s AS (SELECT stock_code, count(*) AS n FROM h GROUP BY stock_code),
+     p AS (SELECT a.stock_code AS product_a, b.stock_code AS product_b, count(*) AS invoices_together
+           FROM h a JOIN h b ON a.invoice_number = b.invoice_number AND a.stock_code < b.stock_code GROUP BY ALL)
+SELECT p.*, sa.n AS invoices_a, sb.n AS invoices_b,
+       CAST(invoices_together * (SELECT count(DISTINCT invoice_number) FROM h) AS DOUBLE) / (sa.n * sb.n) AS lift
+FROM p JOIN s sa ON sa.stock_code = product_a JOIN s sb ON sb.stock_code = product_b
+"""
+
+
+def customer_retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of first purchase: how many of those customers bought again in each later month."""
+    return shopping.customer_retention_by_cohort(read_table(spark, data_dir, PURCHASE_HISTORY))
+
+
+CUSTOMER_RETENTION_BY_COHORT_SQL = f"""
+WITH a AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS month
+           FROM purchase_history WHERE invoice_date IS NOT NULL AND {_SALE_SQL}),
+     c AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort FROM a),
+     n AS (SELECT cohort, count(DISTINCT customer_id) AS cohort_customers FROM c GROUP BY cohort)
+SELECT cohort, month, count(*) AS customers, cohort_customers, count(*) / cohort_customers AS share
+FROM c JOIN n USING (cohort) GROUP BY cohort, month, cohort_customers
+"""
+
+
+def cancellation_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cancelled purchase line with the customer's latest earlier purchase of the same product."""
+    return shopping.cancellation_origin(read_table(spark, data_dir, PURCHASE_HISTORY))
+
+
+CANCELLATION_ORIGIN_SQL = f"""
+WITH h AS (SELECT *, row_number() OVER () AS line FROM purchase_history),
+     j AS (SELECT c.line, c.invoice_number, c.stock_code, c.customer_id, c.quantity, c.invoice_date,
+                  p.invoice_number AS origin_invoice, p.invoice_date AS origin_date
+           FROM (SELECT * FROM h WHERE NOT ({_SALE_SQL})) c LEFT JOIN (SELECT * FROM h WHERE {_SALE_SQL}) p
+             ON p.customer_id = c.customer_id AND p.stock_code = c.stock_code AND p.invoice_date <= c.invoice_date)
+SELECT * EXCLUDE (line) FROM j
+QUALIFY row_number() OVER (PARTITION BY line ORDER BY origin_date DESC NULLS LAST, origin_invoice DESC NULLS LAST) = 1
+"""
+
+
 # --- raw purchase file ------------------------------------------------------------------------
 
 

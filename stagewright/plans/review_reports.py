@@ -122,6 +122,17 @@ SELECT word, count(*) AS occurrences, count(DISTINCT rid) AS reviews FROM u GROU
 """
 
 
+def word_counts_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each reviewing customer uses each word, after stop-word removal."""
+    return reports.word_counts_by_customer(_reviews(spark, data_dir))
+
+
+WORD_COUNTS_BY_CUSTOMER_SQL = f"""
+WITH u AS (SELECT cid, unnest({COUNTED_WORDS_SQL}) AS word FROM movie_review)
+SELECT cid, word, count(*) AS occurrences FROM u GROUP BY ALL
+"""
+
+
 def top_words_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most frequent words of positive and of other reviews, ranked."""
     return reports.top_words_by_sentiment(_reviews(spark, data_dir))

@@ -24,6 +24,11 @@ CASES = [
     ("redelivered_purchase_lines", pr.redelivered_purchase_lines, pr.REDELIVERED_PURCHASE_LINES_SQL),
     ("late_purchase_lines", pr.late_purchase_lines, pr.LATE_PURCHASE_LINES_SQL),
     ("customer_behavior_metric", pr.customer_behavior_metric, pr.CUSTOMER_BEHAVIOR_METRIC_SQL),
+    ("customer_rfm_scores", pr.customer_rfm_scores, pr.CUSTOMER_RFM_SCORES_SQL),
+    ("products_bought_together", pr.products_bought_together, pr.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    ("customer_retention_by_cohort", pr.customer_retention_by_cohort, pr.CUSTOMER_RETENTION_BY_COHORT_SQL),
+    ("cancellation_origin", pr.cancellation_origin, pr.CANCELLATION_ORIGIN_SQL),
+    ("word_counts_by_customer", rr.word_counts_by_customer, rr.WORD_COUNTS_BY_CUSTOMER_SQL),
     ("project_columns", rr.project_columns, rr.PROJECT_COLUMNS_SQL),
     ("tokenize", rr.tokenize, rr.TOKENIZE_SQL),
     ("remove_stop_words", rr.remove_stop_words, rr.REMOVE_STOP_WORDS_SQL),
