@@ -18,9 +18,9 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
 
 from stagewright.llm.textbytes import Piece, gram_hashes, pieces
 
@@ -38,6 +38,7 @@ _RUN_DDL = (
     "merge long, lengths array<int>, rests array<binary>, befores array<binary>, counts array<int>, "
     "ids array<long>, prints array<long>, firsts array<long>"
 )
+_KEPT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())])
 
 
 def anchors(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -195,6 +196,7 @@ def repeated_anchors(blocks: DataFrame, n_merges: int) -> DataFrame:
     """(block, hashes): for each block of ``blocks`` its anchors that also occur elsewhere, as packed 64-bit hashes."""
 
     def listed(block: tuple, docs: pa.Table) -> pa.Table:
+        docs = docs.filter(pc.is_valid(docs.column("doc_id")))
         grams = np.concatenate([np.zeros(0, np.uint64)] + [anchors(piece)[4] for piece in pieces(docs.column("text"))])
         grams, counts = np.unique(grams, return_counts=True)
         merge = grams % np.uint64(n_merges)
@@ -212,12 +214,11 @@ def repeated_anchors(blocks: DataFrame, n_merges: int) -> DataFrame:
     return lists.groupBy("merge").applyInArrow(shared, "block long, hashes binary")
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, print, start, stop): byte ranges of ``docs`` (doc_id, text, print) that a smaller doc_id holds too."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_merges, n_blocks = size // MERGE_BYTES + 1, size // RUN_BYTES + 1
+def repeated_spans(blocks: DataFrame, n_merges: int) -> DataFrame:
+    """(doc_id, print, start, stop): byte ranges of ``blocks`` (block, doc_id, text, print) that a smaller doc_id holds too."""
 
     def runs(docs: pa.Table, lists: pa.Table) -> pa.Table:
+        docs = docs.filter(pc.is_valid(docs.column("doc_id")))
         wanted = np.sort(_numbers(lists.column("hashes")))
         ids, prints = docs.column("doc_id").to_numpy(), docs.column("print").to_numpy()
         found: dict[int, list[tuple]] = {}
@@ -232,27 +233,28 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 found.setdefault(m, []).append((raw[a : z + SPAN], raw[f:a], doc, mark, start))
         return pa.Table.from_batches(_run_rows(found), _RUN)
 
-    block = F.pmod(F.xxhash64("doc_id", "print"), F.lit(n_blocks)).alias("block")
-    blocks = docs.where("doc_id is not null and text is not null").select("doc_id", "text", "print", block)
     sent = blocks.groupBy("block").cogroup(repeated_anchors(blocks, n_merges).groupBy("block")).applyInArrow(runs, _RUN_DDL)
     return sent.groupBy("merge").applyInArrow(_resolve, "doc_id long, print long, start long, stop long")
 
 
-@F.arrow_udf(StructType().add("n_bytes", LongType()).add("n_removed", LongType()).add("n_spans", LongType()).add("kept_sha256", StringType()))
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut(docs: pa.Table, spans: pa.Table) -> pa.Table:
+    """The documents of a block without their spans: sizes and a digest of what is left."""
+    own: dict[tuple[int, int], list[tuple[int, int]]] = {}
+    for doc, mark, start, stop in zip(*(spans.column(c).to_pylist() for c in ("doc_id", "print", "start", "stop")), strict=True):
+        own.setdefault((doc, mark), []).append((start, stop))
     rows = []
-    for text, own in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
-        raw, kept, at, n_spans = (text or "").encode(), hashlib.sha256(), 0, 0
-        removed = 0
-        for span in sorted((s["start"], s["stop"]) for s in own or ()):
-            if span[0] > at or not n_spans:
-                kept.update(raw[at : span[0]])
-                at, n_spans = span[0], n_spans + 1
-            removed += max(span[1] - at, 0)
-            at = max(at, span[1])
+    for doc, mark, text in zip(*(docs.column(c).to_pylist() for c in ("doc_id", "print", "text")), strict=True):
+        raw, kept, at, n_spans, removed = (text or "").encode(), hashlib.sha256(), 0, 0, 0
+        for start, stop in sorted(own.get((doc, mark), ())):
+            if start > at or not n_spans:
+                kept.update(raw[at:start])
+                at, n_spans = start, n_spans + 1
+            removed += max(stop - at, 0)
+            at = max(at, stop)
         kept.update(raw[at:])
-        rows.append({"n_bytes": len(raw), "n_removed": removed, "n_spans": n_spans, "kept_sha256": kept.hexdigest()})
-    return pa.array(rows, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())]))
+        rows.append((doc, len(raw), removed, n_spans, kept.hexdigest()))
+    columns = list(zip(*rows, strict=True)) or [()] * len(_KEPT)
+    return pa.table([pa.array(c, f.type) for c, f in zip(columns, _KEPT, strict=True)], schema=_KEPT)
 
 
 def remove_repeated_spans(docs: DataFrame) -> DataFrame:
@@ -262,10 +264,13 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     whole input. Spans never cross documents. Null text is empty. Rows without a doc_id keep their text
     and take none from others; rows that share one do not take from each other. Other columns are ignored.
     """
-    marked = docs.select("doc_id", "text", F.xxhash64("text").alias("print"))
-    spans = repeated_spans(marked).groupBy("doc_id", "print").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    cut = marked.join(spans, ["doc_id", "print"], "left").select("doc_id", _cut("text", "spans").alias("cut"))
-    return cut.select("doc_id", "cut.*")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block = F.pmod(F.xxhash64("doc_id", "print"), F.lit(size // RUN_BYTES + 1)).alias("block")
+    blocks = docs.select("doc_id", "text", F.xxhash64("text").alias("print")).select("doc_id", "text", "print", block)
+    spans = repeated_spans(blocks, size // MERGE_BYTES + 1).select("*", block)
+    return blocks.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(
+        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    )
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
