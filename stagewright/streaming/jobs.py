@@ -38,13 +38,16 @@ from stagewright.sources.tables import (
 
 
 def read_csv_stream(
-    spark: SparkSession, input_dir: str, schema, max_files_per_trigger: int | None = None
+    spark: SparkSession, input_dir: str, schema, max_files_per_trigger: int | None = None, by_position: bool = False
 ) -> DataFrame:
-    """Raw CSV files (with header) arriving in ``input_dir``, columns by position."""
+    """Raw CSV files (with header) arriving in ``input_dir``.
+
+    A file whose header differs from ``schema`` fails the query, unless columns map ``by_position``.
+    """
     reader = (
         spark.readStream.options(**READ_OPTIONS)
         .option("header", "true")
-        .option("enforceSchema", "true")
+        .option("enforceSchema", str(by_position).lower())
         .schema(schema)
     )
     if max_files_per_trigger:
@@ -105,7 +108,7 @@ def purchase_stream_load(
     """Append each arriving raw purchase file to the typed table, exactly once."""
     create_purchase_table(spark, table, location)
     ensure_ledger(spark, table, f"{location.rstrip('/')}_loads" if location else None)
-    raw = read_csv_stream(spark, input_dir, RAW_PURCHASE_SCHEMA, files_per_batch)
+    raw = read_csv_stream(spark, input_dir, RAW_PURCHASE_SCHEMA, files_per_batch, by_position=True)
     stream_id = checkpoint_dir.rstrip("/")
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:

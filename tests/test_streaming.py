@@ -6,6 +6,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from stagewright.schemas import RAW_PURCHASE_COLUMNS
 from stagewright.sources.avro import read_avro
 from stagewright.sources.csv import write_csv
@@ -40,6 +43,13 @@ def test_sentiment_stream_restarts_exactly_once(spark, scratch):
     assert got == [("1", "10", 1), ("1", "10", 1), ("2", "11", 0), ("3", "12", 0)]
 
 
+def test_columns_in_another_order_are_not_misplaced(spark, scratch):
+    inbox, out = f"{scratch}/in", f"{scratch}/out"
+    _deliver(spark, [("10", "1", "good")], "id_review string, cid string, review_str string", scratch, inbox, "a")
+    with pytest.raises(StreamingQueryException, match="FAILED_READ_FILE"):
+        _run(jobs.review_sentiment_stream(spark, inbox, out, f"{scratch}/ckpt"))
+
+
 def test_activity_counts_include_late_rows(spark, scratch):
     schema = "id_review string, log string"
     inbox, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
