@@ -1,7 +1,7 @@
 """Find documents that quote benchmark items, also with words replaced (spaced-seed hashing).
 
 A seed is a window of words of which a fixed mask leaves some out, so a hit survives a replaced
-word at an ignored place. Seeds of every benchmark position are joined with seeds of the documents;
+word at an ignored place. Seeds of every benchmark position are joined with those of every document position;
 around each hit the two texts are laid side by side and the best run of agreeing words is scored.
 Words are runs of letters and digits, compared without case.
 """
@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 
 from stagewright.llm.rows import checkpointed, small_side
 
-#: Word places that count in each mask.
-MASKS = ((0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 7))
+#: Word places that count in each mask. Both are laid on every place of items and documents; then any run that scores
+#: eight or more shares a seed, wherever its replaced words stand. Many other pairs of masks miss some of these runs.
+MASKS = ((0, 1, 2, 5, 6, 7), (0, 1, 3, 5, 6, 7))
 SPAN = 8
-#: Items are hashed at every place under each mask, documents at every third place under one mask in
-#: turn; ten agreeing words in a row always share a seed.
-STRIDE = 3
 #: A replaced word costs as much as three agreeing ones gain.
 MISMATCH = 3
 #: Agreeing words, less replaced ones at their cost, that make a quotation.
@@ -33,26 +31,13 @@ def _seed(tokens: Column, place: Column, mask: int) -> Column:
     return F.xxhash64(F.lit(mask), *[F.get(tokens, place + i) for i in MASKS[mask]])
 
 
-def _item_seeds(items: DataFrame) -> DataFrame:
-    """(item_id, item_place, seed) of every place and mask."""
-    placed = items.withColumn("item_place", F.explode(F.sequence(F.lit(0), F.size("item") - SPAN)))
-    seeds = F.array(*[_seed(F.col("item"), F.col("item_place"), m) for m in range(len(MASKS))])
-    return placed.select("item_id", "item_place", F.explode(seeds).alias("seed")).distinct()
-
-
-def _document_seeds(docs: DataFrame) -> DataFrame:
-    """(doc_id, place, seed) at every ``STRIDE``-th place, the masks taking turns."""
-    tokens = F.col("tokens")
-    places = F.sequence(F.lit(0), F.greatest(F.size(tokens) - SPAN, F.lit(0)), F.lit(STRIDE))
-    seeds = F.transform(
-        places, lambda at: F.when(at % (2 * STRIDE) == 0, _seed(tokens, at, 0)).otherwise(_seed(tokens, at, 1))
-    )
-    return (
-        docs.select("doc_id", words(F.col("text")).alias("tokens"))
-        .where(F.size(tokens) >= SPAN)
-        .select("doc_id", F.posexplode(seeds).alias("nth", "seed"))
-        .select("doc_id", (F.col("nth") * STRIDE).alias("place"), "seed")
-    )
+def _seeds(texts: DataFrame, tokens: str, place: str) -> DataFrame:
+    """The other columns of ``texts``, with ``place`` and seed for every place and mask of its ``tokens``."""
+    others = [c for c in texts.columns if c != tokens]
+    places = F.when(F.size(tokens) >= SPAN, F.sequence(F.lit(0), F.size(tokens) - SPAN))
+    placed = texts.select("*", F.explode(places).alias(place))
+    seeds = F.array(*[_seed(F.col(tokens), F.col(place), m) for m in range(len(MASKS))])
+    return placed.select(*others, place, F.explode(seeds).alias("seed"))
 
 
 def _run_score(tokens: Column, item: Column, shift: Column) -> Column:
@@ -78,8 +63,8 @@ def find_quotations(docs: DataFrame, benchmark: DataFrame, min_score: int = MIN_
     """
     items = benchmark.select("item_id", F.array_remove(words(F.col("text")), "").alias("item")).where(F.size("item") >= SPAN)
     hits = checkpointed(
-        _document_seeds(docs)
-        .join(small_side(_item_seeds(items)), "seed")
+        _seeds(docs.select("doc_id", words(F.col("text")).alias("tokens")), "tokens", "place")
+        .join(small_side(_seeds(items, "item", "item_place").distinct()), "seed")
         .select(F.col("doc_id").alias("hit_id"), "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
         .distinct()
     )

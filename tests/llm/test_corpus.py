@@ -125,6 +125,19 @@ def test_quotations_are_found_with_replaced_words(spark, docs, no_docs):
     assert find_quotations(docs, benchmark).count() == 0 == find_quotations(no_docs, benchmark).count()
 
 
+def test_quotations_are_found_wherever_words_are_replaced(spark):
+    item = sentence(501, 63)
+    changed = {at: [f"new{i}" if i % 9 == at else w for i, w in enumerate(item)] for at in range(9)}
+    changed[9] = [f"new{i}" if i % 9 > 6 else w for i, w in enumerate(item)]
+    short = item[:18]
+    rows = [(100 * at + lead, " ".join(sentence(7, lead) + own)) for at, own in changed.items() for lead in range(6)]
+    rows += [(1000 + lead, " ".join(sentence(8, lead) + short[:8] + ["new"] + short[9:])) for lead in range(6)]
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in find_quotations(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()}
+    assert {doc for doc, item_id in found if item_id == 1} >= {doc for doc, _ in rows if doc < 1000}
+    assert all(found[1000 + lead, 2] == 14 for lead in range(6))
+
+
 def brute_force_groups(texts):
     sets = []
     for t in texts:
