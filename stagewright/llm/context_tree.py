@@ -12,15 +12,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagewright.llm.rows import checkpointed
 from stagewright.llm.textbytes import Piece, lower, pieces, word_hashes
 
-DEPTH = 4
+#: With the byte itself, seven bytes fit into a positive 64-bit key.
+DEPTH = 6
 #: Stands before and after each text; UTF-8 never holds this byte.
 EDGE = 0xFF
 CHUNK_BYTES = 32 << 20
@@ -62,20 +63,49 @@ def _counted(keys: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndar
     return _summed([(keys, learned)])
 
 
-def _context_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts: list = []
-    for batch in batches:
-        learn = batch.column("learn").to_numpy(zero_copy_only=False)
-        for piece in pieces(batch.column("text")):
-            keys, first = contexts(piece)
-            each = np.diff(np.append(first, len(keys)))
-            parts.append(_counted(keys, np.repeat(learn[piece.first : piece.first + len(each)], each)))
-            if len(parts) > 15:
-                parts = [_summed(parts)]
-    if parts:
-        keys, n = _summed(parts)
-        for at in range(0, len(keys), 100_000):
-            yield pa.RecordBatch.from_pydict({"key": keys[at : at + 100_000], "n": n[at : at + 100_000]})
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with their lowest bytes first, then the next ones; those of small numbers are mostly zero and compress well."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(raw: bytes) -> np.ndarray:
+    return np.frombuffer(raw, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps between them."""
+    return _packed(np.diff(keys, prepend=0))
+
+
+def _unpacked_keys(raw: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(raw))
+
+
+def _chunk_contexts(chunk: pa.Table) -> pa.Table:
+    """Every byte and context of a chunk, and how many of each are from texts to learn from, by last context byte."""
+    learn, parts = chunk.column("learn").to_numpy(), []
+    for piece in pieces(chunk.column("text")):
+        keys, first = contexts(piece)
+        own = learn[piece.first : piece.first + len(first)]
+        marked = np.sort(keys << 1 | np.repeat(own, np.diff(np.append(first, len(keys)))))
+        start = np.flatnonzero(np.diff(marked >> 1, prepend=-1))
+        parts.append((marked[start] >> 1, np.add.reduceat(marked & 1, start)))
+        if len(parts) > 15:
+            parts = [_summed(parts)]
+    keys, n = _summed(parts)
+    last = keys >> 8 & 0xFF
+    order = np.argsort(last, kind="stable")
+    lasts, start = np.unique(last[order], return_index=True)
+    own = np.split(order, start[1:])
+    return pa.table({
+        "chunk": np.full(len(lasts), chunk.column("chunk")[0].as_py()), "last": lasts,
+        "keys": pa.array([_packed_keys(keys[x]) for x in own], pa.binary()), "n": pa.array([_packed(n[x]) for x in own], pa.binary()),
+    })
+
+
+def _all_contexts(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of all chunks, sorted, and their counts."""
+    return _summed([(_unpacked_keys(k.as_py()), _unpacked(n.as_py())) for k, n in zip(group.column("keys"), group.column("n"), strict=True)])
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -85,84 +115,107 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - small
 
 
+#: Of 1/2, 1, 3/2 and so on; most nodes have small counts.
+_LOG_GAMMA = _log_gamma(np.arange(1, 2049) / 2)
+
+
+def _log_gamma_of_half(n: np.ndarray) -> np.ndarray:
+    """Logarithm of the gamma function at ``n`` / 2, for whole ``n`` from 1."""
+    out, large = _LOG_GAMMA[np.minimum(n, len(_LOG_GAMMA)) - 1], n > len(_LOG_GAMMA)
+    out[large] = _log_gamma(n[large] / 2)
+    return out
+
+
 def _log_kt(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Log probability that the Krichevsky-Trofimov estimator gives to ``a`` zeros and ``b`` ones."""
-    return _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - np.log(np.pi) - _log_gamma(a + b + 1.0)
+    return _log_gamma_of_half(2 * a + 1) + _log_gamma_of_half(2 * b + 1) - np.log(np.pi) - _log_gamma_of_half(2 * (a + b) + 2)
 
 
 def _bit_trees(keys: np.ndarray, n: np.ndarray) -> Iterator[tuple]:
-    """For each of the eight bits: the bit, and for each depth from ``DEPTH`` to 1 its nodes' row map, counts and log weights."""
-    symbol = keys & 0xFF
+    """For each of the eight bits, the nodes of each depth from ``DEPTH`` to 1: each key's row, bit prefixes, counts and log weights.
+
+    ``keys`` are distinct and sorted. Keys cut to a depth are sorted once; a node of any bit is then a run of them.
+    """
+    cut, up, depths = keys, np.arange(len(keys), dtype=np.int32), []
+    row_of = up
+    for depth in range(DEPTH, 0, -1):
+        if depth < DEPTH:
+            cut, up = np.unique(cut & ((1 << (8 * depth + 8)) - 1), return_inverse=True)
+            n, up = np.bincount(up, n, len(cut)).astype(np.int64), up.astype(np.int32)
+            row_of = up[row_of]
+        depths.append((cut, n, up, row_of))
     for j in range(8):
-        prefix, bit = (1 << j) | (symbol >> (8 - j)), (symbol >> (7 - j)) & 1
         levels, below = [], None
-        for depth in range(DEPTH, 0, -1):
-            node = (((keys >> 8) & ((1 << (8 * depth)) - 1)) << 8) | prefix
-            ids, rows = np.unique(node, return_inverse=True)
-            ones = np.bincount(rows, n * bit, len(ids))
-            zeros = np.bincount(rows, n, len(ids)) - ones
+        for cut, n, up, row_of in depths:
+            node = cut >> (8 - j)
+            new = np.concatenate([[True], node[1:] != node[:-1]])
+            first, node = np.flatnonzero(new), np.cumsum(new, dtype=np.int32) - 1
+            ones = np.add.reduceat(n * ((cut >> (7 - j)) & 1), first)
+            zeros = np.add.reduceat(n, first) - ones
             own = _log_kt(zeros, ones)
             weighted = own
             if below is not None:
-                child_ids, child = below
-                shorter = (((child_ids >> 8) & ((1 << (8 * depth)) - 1)) << 8) | (child_ids & 0xFF)
-                weighted = np.logaddexp(_LOG_HALF + own, _LOG_HALF + np.bincount(np.searchsorted(ids, shorter), child, len(ids)))
-            levels.append((rows, zeros, ones, own, weighted))
-            below = ids, weighted
-        yield prefix, bit, levels, below
+                child_first, child = below
+                weighted = np.logaddexp(_LOG_HALF + own, _LOG_HALF + np.bincount(node[up[child_first]], child, len(first)))
+            levels.append((node[row_of], (1 << j) | ((cut[first] & 0xFF) >> (8 - j)), zeros, ones, own, weighted))
+            below = first, weighted
+        yield (keys >> (7 - j)) & 1, levels
 
 
-def _roots(group: pd.DataFrame) -> pd.DataFrame:
+def _roots(group: pa.Table) -> pa.Table:
     """What the trees of one last byte add to the empty context, by bit prefix."""
-    out = []
-    for _, _, levels, (ids, weighted) in _bit_trees(group.key.to_numpy(), group.n.to_numpy()):
-        _, zeros, ones, _, _ = levels[-1]
-        out.append(pd.DataFrame({"prefix": ids & 0xFF, "zeros": zeros, "ones": ones, "weighted": weighted}))
-    return pd.concat(out)
+    tops = [levels[-1][1:] for _, levels in _bit_trees(*_all_contexts(group))]
+    prefix, zeros, ones, _, weighted = (np.concatenate(x) for x in zip(*tops, strict=True))
+    return pa.table({"prefix": prefix, "zeros": zeros, "ones": ones, "weighted": weighted})
 
 
-def _code_lengths(group: pd.DataFrame, root: np.ndarray) -> pd.DataFrame:
+def _code_lengths(keys: np.ndarray, n: np.ndarray, root: np.ndarray) -> np.ndarray:
     """log10 probability of each byte after its context; ``root``: weight, zeros and ones of the empty context by prefix."""
-    total = np.zeros(len(group))
-    for prefix, bit, levels, _ in _bit_trees(group.key.to_numpy(), group.n.to_numpy()):
-        p = np.full(len(group), np.nan)
-        for rows, zeros, ones, own, weighted in levels:
-            seen = (zeros + ones)[rows]
-            here = np.where(seen > 0, (np.where(bit, ones[rows], zeros[rows]) + 0.5) / (seen + 1.0), np.nan)
+    total = np.zeros(len(keys))
+    for bit, levels in _bit_trees(keys, n):
+        p = np.full(len(keys), np.nan)  # of a one
+        for rows, _, zeros, ones, own, weighted in levels:
+            seen = zeros + ones
+            here = np.where(seen > 0, (ones + 0.5) / (seen + 1.0), np.nan)[rows]
             share = np.exp(_LOG_HALF + own - weighted)[rows]
             p = np.where(np.isnan(p), here, share * here + (1 - share) * p)
-        share, zeros, ones = root[:, prefix]
-        here = (np.where(bit, ones, zeros) + 0.5) / (zeros + ones + 1.0)
+        rows, prefix, *_ = levels[-1]
+        share, zeros, ones = root[:, prefix[rows]]
+        here = (ones + 0.5) / (zeros + ones + 1.0)
         p = np.where(np.isnan(p), here, share * here + (1 - share) * p)
-        total += np.log10(p)
-    return pd.DataFrame({"key": group.key.to_numpy(), "value": total})
+        total += np.log10(np.where(bit, p, 1 - p))
+    return total
 
 
-def byte_model(docs: DataFrame) -> DataFrame:
-    """(key, value): log10 probability of each byte after its context, for every one that occurs in ``docs``.
+def byte_model(chunked: DataFrame) -> DataFrame:
+    """(chunk, keys, values): log10 probability of each byte after its context, for every one that a chunk holds.
 
-    ``docs`` has text and learn; only rows with ``learn`` count.
+    ``chunked`` has chunk, text and learn; only rows with ``learn`` count.
     """
-    counts = docs.select("text", F.col("learn").cast("int").alias("learn")).mapInArrow(_context_counts, "key long, n long")
-    counts = checkpointed(counts.groupBy("key").agg(F.sum("n").alias("n")))
-    by_last = counts.groupBy(F.shiftright("key", 8).bitwiseAND(F.lit(255)).alias("last"))
-    tops = by_last.applyInPandas(_roots, "prefix long, zeros double, ones double, weighted double")
+    held = chunked.groupBy("chunk").applyInArrow(_chunk_contexts, "chunk long, last long, keys binary, n binary")
+    by_last = checkpointed(held).groupBy("last")
+    tops = by_last.applyInArrow(_roots, "prefix long, zeros long, ones long, weighted double")
     root = np.zeros((3, 256))
     for r in tops.groupBy("prefix").agg(F.sum("zeros"), F.sum("ones"), F.sum("weighted")).collect():
         own = _log_kt(np.array([r[1]]), np.array([r[2]]))[0]
         root[:, r[0]] = np.exp(own - np.logaddexp(own, r[3])), r[1], r[2]
-    return by_last.applyInPandas(lambda group: _code_lengths(group, root), "key long, value double")
+
+    def answers(group: pa.Table) -> pa.Table:
+        keys, n = _all_contexts(group)
+        values = _code_lengths(keys, n, root)
+        own = [values[np.searchsorted(keys, _unpacked_keys(k.as_py()))].tobytes() for k in group.column("keys")]
+        return pa.table({"chunk": group.column("chunk"), "keys": group.column("keys"), "values": pa.array(own, pa.binary())})
+
+    return by_last.applyInArrow(answers, "chunk long, keys binary, values binary")
 
 
-def _wanted(chunk: pa.Table) -> pa.Table:
-    """Every word and context of a chunk, with the words' counts in texts to learn from."""
+def _chunk_words(chunk: pa.Table) -> pa.Table:
+    """Every word of a chunk, with its count in texts to learn from."""
     learn, parts = chunk.column("learn").to_numpy(), []
     for piece in pieces(chunk.column("text")):
         keys, first = words(piece)
         own = learn[piece.first : piece.first + len(first) - 1]
         parts.append(_counted(keys, np.repeat(own, np.diff(first))))
-        seen = np.unique(contexts(piece)[0])
-        parts.append((seen, np.zeros(len(seen), np.int64)))
         if len(parts) > 15:
             parts = [_summed(parts)]
     parts.append((np.array([_END]), np.array([learn.sum()])))
@@ -172,8 +225,13 @@ def _wanted(chunk: pa.Table) -> pa.Table:
 
 def _scores(chunk: pa.Table, answers: pa.Table) -> pa.Table:
     """Scores of a chunk's texts; the chunk's first text also carries how many distinct learned words the chunk answers for."""
-    order = np.argsort(answers.column("key").to_numpy())
-    keys, counts, values = (answers.column(c).to_numpy()[order] for c in ("key", "n", "value"))
+    of_words, of_bytes = answers.filter(pc.is_valid(answers.column("key"))), answers.filter(pc.is_valid(answers.column("keys")))
+    order = np.argsort(of_words.column("key").to_numpy())
+    keys, counts = (of_words.column(c).to_numpy()[order] for c in ("key", "n"))
+    none = [np.zeros(0, np.int64)]
+    known = np.concatenate(none + [_unpacked_keys(k.as_py()) for k in of_bytes.column("keys")])
+    order = np.argsort(known)
+    known, values = known[order], np.concatenate(none + [np.frombuffer(v.as_py()) for v in of_bytes.column("values")])[order]
     size = len(chunk)
     out = {"n_tokens": np.ones(size, np.int64), "n_known": np.zeros(size, np.int64), "raw": np.zeros(size), "score": np.zeros(size)}
     n_end = counts[np.searchsorted(keys, _END)] if size else 0
@@ -185,11 +243,15 @@ def _scores(chunk: pa.Table, answers: pa.Table) -> pa.Table:
             sums = np.concatenate([[0], np.cumsum(each)])
             out[name][rows] += (sums[first[1:]] - sums[first[:-1]]).astype(out[name].dtype)
         own, first = contexts(piece)
-        out["score"][rows] = np.add.reduceat(values[np.searchsorted(keys, own)], first)
+        order = np.argsort(own)
+        start = np.flatnonzero(np.diff(own[order], prepend=-1))
+        each = np.empty(len(own))
+        each[order] = np.repeat(values[np.searchsorted(known, own[order[start]])], np.diff(start, append=len(own)))
+        out["score"][rows] = np.add.reduceat(each, first)
     out["n_known"] += int(n_end > 0)
     out["raw"] += np.log10(n_end + 0.5)
     types = np.zeros(size, np.int64)
-    types[:1] = int(answers.column("types").to_numpy().sum())
+    types[:1] = int(of_words.column("types").to_numpy().sum())
     return pa.table({"doc_id": chunk.column("doc_id"), "learn": chunk.column("learn"), **out, "types": types})
 
 
@@ -204,17 +266,12 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     rows = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).cast("int").alias("learn"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunked = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // CHUNK_BYTES + 1)))
-    wanted = chunked.groupBy("chunk").applyInArrow(_wanted, "chunk long, key long, n long")
-    model = byte_model(rows).select(F.lit(-1).cast("long").alias("chunk"), "key", F.lit(0).cast("long").alias("n"), "value")
     same = Window.partitionBy("key")
     answers = (
-        wanted.withColumn("value", F.lit(None).cast("double")).unionByName(model)
-        .select(
-            "chunk", "key", F.sum("n").over(same).alias("n"), F.coalesce(F.max("value").over(same), F.lit(0.0)).alias("value"),
-            (F.col("chunk") == F.min("chunk").over(same)).alias("first"),
-        )
-        .where("chunk >= 0")
-        .select("chunk", "key", "n", "value", (F.col("first") & (F.col("key") < 0) & (F.col("n") > 0)).cast("long").alias("types"))
+        chunked.groupBy("chunk").applyInArrow(_chunk_words, "chunk long, key long, n long")
+        .select("chunk", "key", F.sum("n").over(same).alias("n"), (F.col("chunk") == F.min("chunk").over(same)).alias("first"))
+        .select("chunk", "key", "n", (F.col("first") & (F.col("key") < 0) & (F.col("n") > 0)).cast("long").alias("types"))
+        .unionByName(byte_model(chunked), allowMissingColumns=True)
     )
     scored = chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         _scores, "doc_id long, learn int, n_tokens long, n_known long, raw double, score double, types long"

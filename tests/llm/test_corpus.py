@@ -243,6 +243,13 @@ def test_byte_probabilities_add_up_to_one(spark):
     assert 0 < got < 1
 
 
+def test_sixth_byte_before_tells_the_next(spark):
+    rows = [(i, "k.....a" if i % 2 else "m.....b") for i in range(40)] + [(100, "k.....a"), (101, "k.....b")]
+    found = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 100).where("doc_id >= 100").collect()
+    score = {r.doc_id: r.score for r in found}
+    assert score[100] > score[101] + 0.5
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(5)
     rows = [(i, [float(x) for x in rng.normal(size=6).round(1)]) for i in range(300)]
