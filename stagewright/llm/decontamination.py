@@ -58,6 +58,7 @@ def find_quotations(docs: DataFrame, benchmark: DataFrame, min_score: int = MIN_
     """(doc_id, item_id, score) for every benchmark item that a document quotes.
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other columns are ignored.
+    An item of fewer than ``min_score`` words must be quoted word for word.
     Items and documents under eight words, empty or null are never matched. Rows that share a doc_id,
     null included, count as one document. An item found at several places is given once, with its best score.
     """
@@ -75,7 +76,9 @@ def find_quotations(docs: DataFrame, benchmark: DataFrame, min_score: int = MIN_
         .select("doc_id", "item_id", "item", "shift", words(F.col("text")).alias("tokens"))
     )
     score = _run_score(F.col("tokens"), F.col("item"), F.col("shift"))
-    return laid.groupBy("doc_id", "item_id").agg(F.max(score).alias("score")).where(F.col("score") >= min_score)
+    enough = F.least(F.lit(min_score), F.size("item"))
+    best = laid.groupBy("doc_id", "item_id", enough.alias("enough")).agg(F.max(score).alias("score")).where(F.col("score") >= F.col("enough"))
+    return best.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
 
 
 def without_quotations(docs: DataFrame, benchmark: DataFrame, min_score: int = MIN_SCORE) -> DataFrame:

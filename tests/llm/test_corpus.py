@@ -138,6 +138,14 @@ def test_quotations_are_found_wherever_words_are_replaced(spark):
     assert all(found[1000 + lead, 2] == 14 for lead in range(6))
 
 
+def test_short_items_are_found_word_for_word(spark):
+    item = sentence(502, 11)
+    rows = [(n, " ".join(["before", *item[:n], "after"])) for n in (7, 8, 10, 11)] + [(20, " ".join([*item[:9], "new", item[10]]))]
+    benchmark = spark.createDataFrame([(n, " ".join(item[:n])) for n in (8, 10, 11)], "item_id long, text string")
+    found = find_quotations(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {tuple(r) for r in found} == {(8, 8, 8), (10, 8, 8), (11, 8, 8), (20, 8, 8), (10, 10, 10), (11, 10, 10), (11, 11, 11)}
+
+
 def brute_force_groups(texts):
     sets = []
     for t in texts:
