@@ -89,23 +89,33 @@ def first_failure(fits: list[ColumnFit]) -> Column:
     return F.coalesce(*[F.when(~f.fits, F.lit(f.name)) for f in fits])
 
 
-def coerce_to_schema(kept: DataFrame, formats=INVOICE_DATE_FORMATS) -> DataFrame:
-    """Type raw purchase rows to the table's columns; one value that does not fit fails the job.
+def typed_rows(kept: DataFrame, formats=INVOICE_DATE_FORMATS) -> DataFrame:
+    """Raw purchase rows typed to the table's columns, with ``misfit``: the first column whose value does not fit.
 
-    Typed values are computed once, in their own projection, next to a flag for "present but
-    not typed"; the check then reads those columns. The check is part of every output column,
-    so no projection downstream can drop it.
+    Columns of ``kept`` beside the raw ones come first, unchanged. Typed values are computed once, in their own
+    projection, next to a flag for "present but not typed"; the check then reads those columns.
     """
-    fits = column_fits(kept, formats)
-    typed = positional(kept).select(
-        *[f.typed.alias(f.name) for f in fits],
-        *[(~f.fits).alias(f"_bad_{f.name}") for f in fits],
-    )
-    failure = F.coalesce(*[F.when(F.col(f"_bad_{f.name}"), F.lit(f.name)) for f in fits])
-    guard = F.raise_error(F.concat(F.lit("purchase value does not fit table column "), failure))
-    return typed.select(
-        *[F.when(failure.isNull(), F.col(f.name)).otherwise(guard).alias(f.name) for f in fits]
+    others = [c for c in kept.columns if c not in RAW_PURCHASE_COLUMNS]
+    fits = [_fit(name, F.col(raw_name), formats) for name, raw_name in zip(PURCHASE_COLUMN_NAMES, RAW_PURCHASE_COLUMNS)]
+    typed = kept.select(
+        *others, *[f.typed.alias(f.name) for f in fits], *[(~f.fits).alias(f"_bad_{f.name}") for f in fits]
     )
+    misfit = F.coalesce(*[F.when(F.col(f"_bad_{f.name}"), F.lit(f.name)) for f in fits])
+    return typed.select(*others, *PURCHASE_COLUMN_NAMES, misfit.alias("misfit"))
+
+
+def refuse_misfits(typed: DataFrame) -> DataFrame:
+    """The table's columns of ``typed_rows``; one value that does not fit fails the job.
+
+    The check is part of every output column, so no projection downstream can drop it.
+    """
+    guard = F.raise_error(F.concat(F.lit("purchase value does not fit table column "), F.col("misfit")))
+    return typed.select(*[F.when(F.col("misfit").isNull(), F.col(name)).otherwise(guard).alias(name) for name in PURCHASE_COLUMN_NAMES])
+
+
+def coerce_to_schema(kept: DataFrame, formats=INVOICE_DATE_FORMATS) -> DataFrame:
+    """Type raw purchase rows to the table's columns; one value that does not fit fails the job."""
+    return refuse_misfits(typed_rows(positional(kept), formats))
 
 
 def load_ready_rows(raw: DataFrame, formats=INVOICE_DATE_FORMATS) -> DataFrame:
@@ -113,6 +123,24 @@ def load_ready_rows(raw: DataFrame, formats=INVOICE_DATE_FORMATS) -> DataFrame:
     return coerce_to_schema(drop_null_key(positional(raw)), formats)
 
 
+def without_redelivered(late: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Rows of ``late`` that equal no row of ``earlier`` in all eight raw columns.
+
+    Text must match exactly; null and the missing-value tokens count as one value. Repeated rows of ``earlier`` are
+    reduced to one before the join, and every copy of a redelivered row goes.
+    """
+    known = positional(earlier).select(*[missing_to_null(c).alias(f"_earlier_{c}") for c in RAW_PURCHASE_COLUMNS]).distinct()
+    same = [missing_to_null(c).eqNullSafe(F.col(f"_earlier_{c}")) for c in RAW_PURCHASE_COLUMNS]
+    return positional(late).join(known, same, "left_anti")
+
+
+def fitting_or_set_aside(raw: DataFrame, formats=INVOICE_DATE_FORMATS) -> DataFrame:
+    """The table's columns of each row with a customer, and ``set_aside``: the raw row where a value does not fit."""
+    kept = drop_null_key(positional(raw)).withColumn("raw", F.struct(*RAW_PURCHASE_COLUMNS))
+    typed = typed_rows(kept, formats)
+    return typed.select(*PURCHASE_COLUMN_NAMES, F.when(F.col("misfit").isNotNull(), F.col("raw")).alias("set_aside"))
+
+
 def load_violations(raw: DataFrame, formats=INVOICE_DATE_FORMATS) -> DataFrame:
     """Raw rows a load would keep but cannot store, with the first failing table column."""
     kept = drop_null_key(positional(raw))

@@ -1,9 +1,12 @@
 """Purchase jobs: raw CSV delivery -> typed table -> staged export.
 
 * ``user_purchase_load``: creates the typed table if missing, cleans the raw file and appends
-  its rows by position in one all-or-nothing write. Repeated rows are kept and the table has no
+  its rows by position, all or nothing. Repeated rows are kept and the table has no
   key, so loading the same file twice stores it twice. A load run again under the same
   ``load_id`` (a retry after a stop) stores nothing twice.
+* ``purchase_backlog_load``: many such loads in one job; a bad one does not stop the others.
+* ``purchase_late_delivery_merge``: a delivery that repeats earlier lines. These are skipped, lines that
+  do not fit are set aside, and the rest is appended.
 * ``user_purchase_export``: stages customer_id, quantity and unit_price of the whole table, as
   uncompressed CSV with a header.
 * ``purchase_load_and_export``: the chain; the export runs only after the load succeeded.
@@ -20,22 +23,23 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stagewright.operators.purchases import load_ready_rows, load_violations
+from stagewright.operators.purchases import (
+    drop_null_key,
+    fitting_or_set_aside,
+    load_ready_rows,
+    load_violations,
+    typed_rows,
+    without_redelivered,
+)
 from stagewright.sources import jdbc
-from stagewright.schemas import EXPORT_COLUMNS, INVOICE_DATE_FORMATS
+from stagewright.schemas import EXPORT_COLUMNS, INVOICE_DATE_FORMATS, PURCHASE_COLUMN_NAMES
 from stagewright.sources.csv import export_csv, read_raw_purchases
+from stagewright.sources.loads import LoadResult, is_stored, store_load, store_loads
 from stagewright.sources.staging import ERROR_IF_EXISTS, OVERWRITE, refuse_existing
-from stagewright.sources.tables import (
-    LoadResult,
-    append_by_position,
-    create_purchase_table,
-    ensure_ledger,
-    load_recorded,
-    record_load,
-    scan_table,
-)
+from stagewright.sources.tables import create_purchase_table, scan_table
 
 
 def user_purchase_load(
@@ -53,16 +57,49 @@ def user_purchase_load(
     fails the load and leaves the table as it was.
     """
     create_purchase_table(spark, table, location)
-    if load_id is not None:
-        ledger_location = f"{location.rstrip('/')}_loads" if location else None
-        ensure_ledger(spark, table, ledger_location)
-        if load_recorded(spark, table, load_id):
-            return LoadResult(load_id, 0, True)
+    if load_id is not None and is_stored(spark, table, load_id):
+        return LoadResult(load_id, 0, True)
     rows = load_ready_rows(read_raw_purchases(spark, csv_path, multi_line), formats)
-    stored = append_by_position(rows, table)
-    if load_id is not None:
-        record_load(spark, table, load_id, csv_path, stored)
-    return LoadResult(load_id, stored, False)
+    return store_load(rows, table, load_id, csv_path)
+
+
+def purchase_backlog_load(
+    spark: SparkSession,
+    deliveries: DataFrame,
+    table: str,
+    location: str | None = None,
+    formats: Sequence[str] = INVOICE_DATE_FORMATS,
+) -> list[LoadResult]:
+    """Append a backlog of deliveries to ``table``, each load id all or nothing, in one pass over the lines.
+
+    ``deliveries`` has load_id, source (the delivered file) and the eight raw columns. Rules for rows and values are those
+    of ``user_purchase_load``; a value that does not fit fails its own load only. Loads stored before are skipped. What is
+    stored can be read with ``sources.loads.read_ledger``.
+    """
+    create_purchase_table(spark, table, location)
+    named = deliveries.withColumn("load_id", F.col("load_id").cast("string"))
+    rows = typed_rows(drop_null_key(named), formats).select("load_id", "source", "misfit", *PURCHASE_COLUMN_NAMES)
+    return store_loads(rows, named.select("load_id", "source"), table)
+
+
+def purchase_late_delivery_merge(
+    spark: SparkSession,
+    csv_path: str,
+    earlier_csv_path: str,
+    table: str,
+    load_id: str | None = None,
+    location: str | None = None,
+    formats: Sequence[str] = INVOICE_DATE_FORMATS,
+) -> LoadResult:
+    """Append the lines of a later raw delivery that the earlier one does not hold; all or nothing.
+
+    Lines equal to an earlier one (missing-value tokens and null are one value) are skipped, all copies of them. Of the rest,
+    lines without a customer are dropped, and lines with a value that does not fit are set aside, raw and unchanged:
+    ``sources.loads.read_set_aside`` returns them. They appear together with the appended rows.
+    """
+    create_purchase_table(spark, table, location)
+    late, earlier = (read_raw_purchases(spark, path) for path in (csv_path, earlier_csv_path))
+    return store_load(fitting_or_set_aside(without_redelivered(late, earlier), formats), table, load_id, csv_path)
 
 
 def user_purchase_export(

@@ -10,6 +10,7 @@ LOG_REVIEW_LATE = "log_review_late"
 PURCHASE_FILE = "purchase_file"
 PURCHASE_FILE_LATE = "purchase_file_late"
 PURCHASE_HISTORY = "purchase_history"
+PURCHASE_DELIVERY = "purchase_delivery"
 
 
 def table_path(data_dir: str, name: str) -> str:

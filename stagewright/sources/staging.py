@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 ERROR_IF_EXISTS = "errorifexists"
@@ -60,7 +61,38 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
-def _delete_own(spark: SparkSession, path: str) -> None:
+def rename_new(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename ``src`` in one step, which fails if ``dst`` exists, also if it appears at the same moment."""
+    context = spark.sparkContext
+    jvm, conf = context._jvm, context._jsc.hadoopConfiguration()
+    source, target = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
+    no_options = context._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(source.toUri(), conf).rename(source, target, no_options)
+    except Py4JJavaError as failure:
+        if failure.java_exception.getClass().getSimpleName() != "FileAlreadyExistsException":
+            raise
+        raise OutputExistsError(f"output path already exists: {dst}") from failure
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """A small text file at ``path``."""
+    fs, jpath = _fs_path(spark, path)
+    out = fs.create(jpath)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
+def any_path(spark: SparkSession, pattern: str) -> bool:
+    """Whether some path matches ``pattern``."""
+    fs, jpath = _fs_path(spark, pattern)
+    return bool(fs.globStatus(jpath))
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Remove ``path``, which the caller made itself, if it is still there."""
     fs, jpath = _fs_path(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
@@ -118,6 +150,6 @@ def publish(
         else:
             rename(spark, tmp, path)
     except BaseException:
-        _delete_own(spark, tmp)
+        delete_own(spark, tmp)
         raise
     return True

@@ -1,32 +1,11 @@
-"""The typed purchase table in the session catalog, and its load ledger.
-
-Appends go through Spark's file commit protocol: task output stays invisible until the job
-commits, so a load that fails or is stopped midway stores no row. Each completed load is
-recorded in a small ledger table under a load id; running a load again under the same id (a
-retry after a stop) finds the entry and stores nothing twice, while a new id appends again (the
-table has no key, so a reload keeps both copies).
-"""
+"""The typed purchase table in the session catalog. Rows come in as loads, see ``sources.loads``."""
 
 from __future__ import annotations
 
-import datetime as _dt
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stagewright.schemas import purchase_table_ddl_columns
-from stagewright.sources.staging import path_exists
-
-LEDGER_SCHEMA = T.StructType(
-    [
-        T.StructField("load_id", T.StringType(), False),
-        T.StructField("source", T.StringType(), True),
-        T.StructField("rows", T.LongType(), True),
-        T.StructField("loaded_at", T.TimestampNTZType(), True),
-    ]
-)
 
 
 def _location_clause(location: str | None) -> str:
@@ -38,10 +17,13 @@ def _location_clause(location: str | None) -> str:
 def create_purchase_table(
     spark: SparkSession, table: str, location: str | None = None, using: str = "parquet"
 ) -> None:
-    """Create the typed purchase table unless it exists; an existing one is left untouched."""
+    """Create the typed purchase table unless it exists; an existing one is left untouched.
+
+    The table also reads the folders inside its own, where loads are stored.
+    """
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({purchase_table_ddl_columns()}) "
-        f"USING {using}{_location_clause(location)}"
+        f"USING {using} OPTIONS (recursiveFileLookup 'true'){_location_clause(location)}"
     )
 
 
@@ -53,78 +35,13 @@ def describe_columns(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
+def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
+    """What the catalog knows about the table: Location, Provider, Storage Properties and more."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    start = next(i for i, r in enumerate(rows) if r.col_name == "# Detailed Table Information")
+    return {r.col_name: r.data_type for r in rows[start + 1 :]}
+
+
 def scan_table(spark: SparkSession, table: str) -> DataFrame:
     """The whole table; the scan splits files into bounded partitions."""
     return spark.table(table)
-
-
-class InterruptedWriteError(RuntimeError):
-    """The table folder holds uncommitted files of an earlier write that never finished."""
-
-
-def table_location(spark: SparkSession, table: str) -> str | None:
-    """The storage folder of a file-based catalog table (None when the catalog names none)."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter(F.col("col_name") == "Location")
-    found = rows.select("data_type").collect()
-    return found[0][0] if found else None
-
-
-def check_no_interrupted_write(spark: SparkSession, table: str) -> None:
-    """Refuse to append while an earlier write's uncommitted files sit in the table folder.
-
-    A job that was cancelled or failed cleans up after itself; a driver that died mid-write
-    leaves its task output under ``_temporary``, where the next write's commit would pick it
-    up. Nothing is deleted here: those files need a person to look at them.
-    """
-    location = table_location(spark, table)
-    if location and path_exists(spark, f"{location.rstrip('/')}/_temporary"):
-        raise InterruptedWriteError(
-            f"{location}/_temporary holds files of an interrupted write; "
-            "check and remove them before loading into this table again"
-        )
-
-
-def append_by_position(df: DataFrame, table: str) -> int:
-    """Append ``df`` to ``table``, the i-th column into the i-th table column; all or nothing.
-
-    Returns the number of rows stored, counted while writing (no second pass).
-    """
-    check_no_interrupted_write(df.sparkSession, table)
-    seen = Observation()
-    counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-    counted.write.insertInto(table, overwrite=False)
-    return int(seen.get.get("rows", 0))
-
-
-def ledger_table(table: str) -> str:
-    return f"{table}_loads"
-
-
-def ensure_ledger(spark: SparkSession, table: str, location: str | None = None) -> str:
-    name = ledger_table(table)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} "
-        "(load_id STRING, source STRING, rows BIGINT, loaded_at TIMESTAMP_NTZ) "
-        f"USING parquet{_location_clause(location)}"
-    )
-    return name
-
-
-def load_recorded(spark: SparkSession, table: str, load_id: str) -> bool:
-    name = ledger_table(table)
-    if not spark.catalog.tableExists(name):
-        return False
-    return spark.table(name).filter(F.col("load_id") == load_id).limit(1).count() > 0
-
-
-def record_load(spark: SparkSession, table: str, load_id: str, source: str, rows: int) -> None:
-    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    entry = spark.createDataFrame([(load_id, source, rows, now)], LEDGER_SCHEMA)
-    entry.write.insertInto(ledger_table(table), overwrite=False)
-
-
-@dataclass(frozen=True)
-class LoadResult:
-    load_id: str | None
-    rows: int
-    skipped: bool

@@ -6,9 +6,9 @@ restarted query neither skips nor repeats a file:
 
 * ``review_sentiment_stream`` / ``review_log_stream`` append to a file sink, whose commit log
   makes each micro-batch's output visible exactly once;
-* ``purchase_stream_load`` appends each micro-batch to the typed table in one all-or-nothing
-  write and records the batch in the table's load ledger, so a batch replayed after a crash is
-  not stored twice; with the default of one file per micro-batch each file is all or nothing;
+* ``purchase_stream_load`` stores each micro-batch in the typed table as one load named after the
+  batch, so a batch replayed after a crash is not stored twice; with the default of one file per
+  micro-batch each file is all or nothing;
 * ``review_activity_by_day_stream`` keeps running counts per (log_date, device) in streaming
   state. There is no watermark, so late rows are never dropped; the state holds one row per
   (date, device) pair, which grows with the calendar, not with the data. Each micro-batch
@@ -28,13 +28,8 @@ from stagewright.operators.reviews import review_sentiment
 from stagewright.schemas import RAW_LOG_SCHEMA, RAW_PURCHASE_SCHEMA, RAW_REVIEW_SCHEMA
 from stagewright.sources.avro import AVRO_FORMAT
 from stagewright.sources.csv import READ_OPTIONS
-from stagewright.sources.tables import (
-    append_by_position,
-    create_purchase_table,
-    ensure_ledger,
-    load_recorded,
-    record_load,
-)
+from stagewright.sources.loads import store_load
+from stagewright.sources.tables import create_purchase_table
 
 
 def read_csv_stream(
@@ -107,17 +102,11 @@ def purchase_stream_load(
 ) -> StreamingQuery:
     """Append each arriving raw purchase file to the typed table, exactly once."""
     create_purchase_table(spark, table, location)
-    ensure_ledger(spark, table, f"{location.rstrip('/')}_loads" if location else None)
     raw = read_csv_stream(spark, input_dir, RAW_PURCHASE_SCHEMA, files_per_batch, by_position=True)
     stream_id = checkpoint_dir.rstrip("/")
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        load_id = f"{stream_id}#{batch_id}"
-        if load_recorded(session, table, load_id):
-            return
-        stored = append_by_position(load_ready_rows(batch), table)
-        record_load(session, table, load_id, input_dir, stored)
+        store_load(load_ready_rows(batch), table, f"{stream_id}#{batch_id}", input_dir)
 
     writer = raw.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint_dir)
     return _start(writer, trigger)

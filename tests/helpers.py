@@ -15,6 +15,7 @@ RAW_TABLES = (
     "purchase_file",
     "purchase_file_late",
     "purchase_history",
+    "purchase_delivery",
 )
 
 

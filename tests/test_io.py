@@ -228,18 +228,6 @@ def test_raw_purchases_are_positional(spark, scratch):
     assert read_raw_purchases(spark, path).columns == list(RAW_PURCHASE_COLUMNS)
 
 
-def test_append_refuses_leftovers_of_an_interrupted_write(spark, scratch):
-    from stagewright.sources.tables import InterruptedWriteError, append_by_position
-
-    table, location = _fresh_table(spark, scratch)
-    create_purchase_table(spark, table, location)
-    # Made-up leftover: an empty task folder as a crashed writer would leave it.
-    os.makedirs(f"{location}/_temporary/0/task_made_up_for_test")
-    rows = spark.createDataFrame([], scan_table(spark, table).schema)
-    with pytest.raises(InterruptedWriteError):
-        append_by_position(rows, table)
-
-
 def test_permissive_job_checks_both_outputs_first(spark, scratch):
     logs = spark.createDataFrame([("1", "<r><log><os>a</os></log></r>")], "id_review string, log string")
     raw = f"{scratch}/logs"
