@@ -29,10 +29,11 @@ CORRUPT_FIELD = "_corrupt_record"
 
 _BYTE_ORDER_MARK = "\ufeff"
 _MISC = r"(?:\s|<!--[\s\S]*?-->|<\?[\s\S]*?\?>)*"
+_APART = r"(<!\[CDATA\[[\s\S]*?\]\]>)|<!--[\s\S]*?-->|<\?[\s\S]*?\?>"
 _DOCTYPE = r"<!DOCTYPE[^\[>]*(?:\[[\s\S]*?\]\s*)?>"
 _PROLOG = rf"^{_MISC}(?:{_DOCTYPE}{_MISC})?"
-#: The root's name, and "/" where its tag closes itself.
-_ROOT = _PROLOG + r"<([^\s/>!?][^\s/>]*)(?:[^>]*?)(/?)>"
+#: The root's name, unless its tag closes itself.
+_ROOT = _PROLOG + r"<([^\s/>!?][^\s/>]*+)(?:[^>]*[^/>])?>"
 
 
 def _col(c: Column | str) -> Column:
@@ -94,10 +95,11 @@ def has_single_root(xml: Column | str) -> Column:
     x = _document(xml)
     trimmed = F.btrim(x, F.lit(" \t\n\r"))
     closing = F.concat(F.lit("</"), F.regexp_extract(x, _ROOT, 1), F.lit(">"))
+    padded_tag = x.contains(" >") | x.contains("\n>") | x.contains("\t>") | x.contains("\r>")
     plain = (
         (F.length(closing) > 3)
-        & (F.regexp_extract(x, _ROOT, 2) == "")
         & (F.position(closing, trimmed) == F.length(trimmed) - F.length(closing) + 1)
+        & ~padded_tag
     )
     wrapped = F.from_xml(
         F.concat(F.lit("<w>"), F.regexp_replace(x, _PROLOG, ""), F.lit("</w>")),
@@ -156,32 +158,34 @@ def _first_below(struct_col: Column, parts: Sequence[str]) -> Column:
 
 
 def _text_before_child(xml: Column, parts: Sequence[str]) -> Column:
-    # XPath over the raw document: the first element at the path, then its text nodes that no
-    # child element precedes; the first of them is the text before any child.
+    # XPath over the document: the first element at the path, then its text that no child element
+    # precedes. Comments and instructions would part that text; they go first, unless inside CDATA.
     steps = "/".join(parts)
     expr = f"(/*/{steps})[1]/text()[not(preceding-sibling::*)]"
-    return F.nullif(F.xpath_string(_document(xml), F.lit(expr)), F.lit(""))
+    whole = F.regexp_replace(_document(xml), _APART, "$1")
+    return F.nullif(F.xpath_string(whole, F.lit(expr)), F.lit(""))
 
 
-def _in_other_case(xml: Column, parts: Sequence[str]) -> Column:
-    """True when the document has a tag that differs from one of ``parts`` only by case."""
-    names = "|".join(re.escape(p) for p in parts)
-    return xml.rlike(rf"(?i)<(?!(?-i:{names})[\s/>])(?:{names})[\s/>]")
+def in_other_case(xml: Column | str, paths: Iterable[str]) -> Column:
+    """True when the document has a tag that differs from one on ``paths`` only by case."""
+    names = "|".join(re.escape(p) for p in dict.fromkeys(p for path in paths for p in _split(path)))
+    return _col(xml).rlike(rf"(?i)<(?!(?-i:{names})[\s/>])(?:{names})[\s/>]")
 
 
-def first_text(parsed: Column, path: str, xml: Column | str | None = None) -> Column:
+def first_text(parsed: Column, path: str, xml: Column | str | None = None, other_case: Column | None = None) -> Column:
     """Text of the first element at ``path`` below the root of a parsed document, or null.
 
     Spark's XML reader gives the inner markup of an element that holds child elements. When
     the raw document ``xml`` is given, such a value (it contains '<') is replaced by the text
     before the first child, read with XPath, and so is the value of a document that has the path's
-    tags in another case; only those rare rows pay for a second parse.
+    tags in another case; only those rare rows pay for a second parse. Readers of many paths compute
+    that test once, with ``in_other_case``, and pass it as ``other_case``.
     """
     parts = _split(path)
     value = _first_below(parsed, parts)
     if xml is None:
         return value
-    again = _in_other_case(_col(xml), parts) | value.contains("<")
+    again = (in_other_case(xml, [path]) if other_case is None else other_case) | value.contains("<")
     return F.when(again, _text_before_child(_col(xml), parts)).otherwise(value)
 
 
@@ -203,10 +207,10 @@ def parse_log(xml: Column | str, mode: str = FAILFAST) -> Column:
     return parse_paths(xml, log_paths(), mode)
 
 
-def log_info(parsed: Column, xml: Column | str | None = None) -> Column:
+def log_info(parsed: Column, xml: Column | str | None = None, other_case: Column | None = None) -> Column:
     """Struct of the six log fields (all text) from a parsed activity document."""
     return F.struct(
-        *[first_text(parsed, f"log/{element}", xml).alias(name) for name, element in LOG_FIELDS]
+        *[first_text(parsed, f"log/{element}", xml, other_case).alias(name) for name, element in LOG_FIELDS]
     )
 
 

@@ -14,20 +14,23 @@ from stagewright.functions.xml import (
     FAILFAST,
     PERMISSIVE,
     first_text,
+    in_other_case,
     is_malformed,
     log_info,
+    log_paths,
     parse_log,
     parse_paths,
 )
 from stagewright.schemas import LOG_DATE_FORMAT, LOG_FIELD_NAMES
 
 _DOC = "_doc"
+_CASE = "_other_case"
 
 
 def with_log_info(logs: DataFrame, mode: str = FAILFAST, xml: str = "log") -> DataFrame:
     """id_review plus ``info``: struct of the six text fields of each document."""
-    parsed = logs.select("id_review", xml, parse_log(xml, mode).alias(_DOC))
-    return parsed.select("id_review", log_info(F.col(_DOC), F.col(xml)).alias("info"))
+    parsed = logs.select("id_review", xml, parse_log(xml, mode).alias(_DOC), in_other_case(xml, log_paths()).alias(_CASE))
+    return parsed.select("id_review", log_info(F.col(_DOC), F.col(xml), F.col(_CASE)).alias("info"))
 
 
 def flatten_struct(df: DataFrame, struct: str = "info", keep: tuple[str, ...] = ("id_review",)) -> DataFrame:
@@ -59,13 +62,13 @@ def stage_logs(logs: DataFrame, mode: str = FAILFAST, date_format: str = LOG_DAT
 
 def parse_logs_permissive(logs: DataFrame) -> DataFrame:
     """Raw logs with ``malformed`` (bool) and the parsed ``info`` struct; never fails."""
-    parsed = logs.select("id_review", "log", parse_log("log", PERMISSIVE).alias(_DOC))
+    parsed = logs.select("id_review", "log", parse_log("log", PERMISSIVE).alias(_DOC), in_other_case("log", log_paths()).alias(_CASE))
     malformed = F.coalesce(is_malformed(F.col(_DOC)), F.lit(False))
     return parsed.select(
         "id_review",
         "log",
         malformed.alias("malformed"),
-        log_info(F.col(_DOC), F.when(~malformed, F.col("log"))).alias("info"),
+        log_info(F.col(_DOC), F.when(~malformed, F.col("log")), F.col(_CASE)).alias("info"),
     )
 
 

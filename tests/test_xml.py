@@ -20,6 +20,12 @@ from stagewright.schemas import LOG_FIELDS
 from tests.helpers import plan_text
 
 OS_CASES = [
+    ("<r><log><os>a &lt;<!--c--> b</os></log></r>", "a < b"),
+    ("<r><log><os>a<!--c-->b</os><OS>z</OS></log></r>", "ab"),
+    ("<r><log><os>a<?p q?>b<![CDATA[<]]>c<!-- d -->e<i>f</i>g</os></log></r>", "ab<ce"),
+    ("<r><log><os>a</os ></log\n></r >", "a"),
+    ("<log><log><os>inner</os></log></log>", "inner"),
+    ('<r a="1" ><log b="2"><os c="3">a</os></log></r>', "a"),
     ("<r><log><os>a</os><os>b</os></log></r>", "a"),
     ("<r><log><d>x</d></log><log><os>b</os></log></r>", "b"),
     ("<r><log><os/><os>b</os></log></r>", None),
@@ -62,6 +68,8 @@ MALFORMED = [
     "<r><log><os>a</os></log></r>junk",
     "<r/><log></log></r>",
     "<r/></r>",
+    "<r></r >junk<r></r>",
+    "<r></r\n><r></r>",
     "junk<r><log><OS>a</OS></log></r>",
     "<r><log><OS>a</log></r>",
 ]
