@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewright.llm.decontamination import without_quotations
-from stagewright.llm.language_id import UNDETERMINED, identify, train
+from stagewright.llm.language_id import identify, train
 from stagewright.llm.mixing import mix_sources
 from stagewright.llm.near_duplicates import without_near_duplicates
 from stagewright.llm.rows import shared_folder
@@ -19,9 +19,12 @@ from stagewright.llm.sharding import assign_shards
 
 
 def language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a known language, with ``lang`` as predicted; text without letters goes."""
-    found = docs.withColumn("lang", identify(F.col("text"), train(docs))["lang"])
-    return found.where(F.col("lang") != UNDETERMINED)
+    """Documents with ``lang`` as predicted; null text and text without letters go.
+
+    Without any labelled document to learn from, every other document stays, with an undetermined language.
+    """
+    readable = docs.where(F.col("text").rlike(r"\p{L}"))
+    return readable.withColumn("lang", identify(F.col("text"), train(docs))["lang"])
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
