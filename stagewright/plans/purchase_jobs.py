@@ -135,15 +135,18 @@ def user_purchase_jdbc_load(
     table: str,
     properties: dict[str, str] | None = None,
     multi_line: bool = True,
+    load_id: str | None = None,
 ) -> None:
     """Load the raw purchase CSV into a database table: validate every row, then append all
-    rows in one transaction."""
+    rows in one transaction. A ``load_id`` that is stored already appends nothing."""
     jdbc.create_purchase_table(spark, url, table, properties)
+    if load_id is not None and jdbc.is_stored(spark, url, table, load_id, properties):
+        return
     raw = read_raw_purchases(spark, csv_path, multi_line)
     misfit = load_violations(raw).select("failed_column").limit(1).collect()
     if misfit:
         raise ValueError(f"purchase value does not fit table column {misfit[0][0]}; nothing stored")
-    jdbc.append_all_or_nothing(load_ready_rows(raw), url, table, properties)
+    jdbc.append_all_or_nothing(load_ready_rows(raw), url, table, properties, load_id=load_id)
 
 
 def user_purchase_jdbc_export(
@@ -168,10 +171,11 @@ def purchase_jdbc_load_and_export(
     output_path: str,
     properties: dict[str, str] | None = None,
     mode: str = ERROR_IF_EXISTS,
+    load_id: str | None = None,
 ) -> None:
     """The same chain with the purchase table in a relational database."""
     refuse_existing(spark, output_path, mode)
-    user_purchase_jdbc_load(spark, csv_path, url, table, properties)
+    user_purchase_jdbc_load(spark, csv_path, url, table, properties, load_id=load_id)
     user_purchase_jdbc_export(spark, url, table, output_path, properties=properties, mode=mode)
 
 
@@ -186,7 +190,7 @@ def _main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("stagewright-purchases").getOrCreate()
     if args.jdbc_url:
-        purchase_jdbc_load_and_export(spark, args.csv_file, args.jdbc_url, args.table, args.output_path, mode=args.mode)
+        purchase_jdbc_load_and_export(spark, args.csv_file, args.jdbc_url, args.table, args.output_path, mode=args.mode, load_id=args.load_id)
     else:
         purchase_load_and_export(spark, args.csv_file, args.table, args.output_path, args.load_id, mode=args.mode)
 
