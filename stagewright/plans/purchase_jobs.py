@@ -50,16 +50,17 @@ def user_purchase_load(
     location: str | None = None,
     formats: Sequence[str] = INVOICE_DATE_FORMATS,
     multi_line: bool = True,
+    in_parts: bool = False,
 ) -> LoadResult:
     """Append the rows of the raw purchase CSV at ``csv_path`` to ``table``; all or nothing.
 
     Rows without a customer are dropped before typing; a value that does not fit its column
-    fails the load and leaves the table as it was.
+    fails the load and leaves the table as it was. ``in_parts`` suits few large files.
     """
     create_purchase_table(spark, table, location)
     if load_id is not None and is_stored(spark, table, load_id):
         return LoadResult(load_id, 0, True)
-    rows = load_ready_rows(read_raw_purchases(spark, csv_path, multi_line), formats)
+    rows = load_ready_rows(read_raw_purchases(spark, csv_path, multi_line, in_parts), formats)
     return store_load(rows, table, load_id, csv_path)
 
 

@@ -42,9 +42,10 @@ def movie_review_sentiment(
     keyword: str = POSITIVE_KEYWORD,
     stop_words: Iterable[str] = ENGLISH_STOP_WORDS,
     multi_line: bool = True,
+    in_parts: bool = False,
 ) -> None:
     """Raw review CSV (header; cid, review_str, id_review) -> Avro (cid, id_review, positive_review)."""
-    raw = read_csv_strings(spark, input_path, multi_line)
+    raw = read_csv_strings(spark, input_path, multi_line, in_parts=in_parts)
     write_avro(review_sentiment(raw, keyword, stop_words), output_path, mode)
 
 
@@ -55,9 +56,10 @@ def review_log_extract(
     mode: str = ERROR_IF_EXISTS,
     date_format: str = LOG_DATE_FORMAT,
     multi_line: bool = True,
+    in_parts: bool = False,
 ) -> None:
     """Raw log CSV (header; id_review, log) -> Avro of the seven staged columns."""
-    raw = read_csv_strings(spark, input_path, multi_line)
+    raw = read_csv_strings(spark, input_path, multi_line, in_parts=in_parts)
     write_avro(stage_logs(raw, FAILFAST, date_format), output_path, mode)
 
 
@@ -97,12 +99,13 @@ def _main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--output_path", required=True)
     parser.add_argument("--quarantine_path")
     parser.add_argument("--mode", default=ERROR_IF_EXISTS, choices=["errorifexists", "overwrite", "ignore"])
+    parser.add_argument("--large_files", action="store_true", help="read each file by many tasks")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"stagewright-{args.job}").getOrCreate()
     if args.job == "sentiment":
-        movie_review_sentiment(spark, args.input_file, args.output_path, args.mode)
+        movie_review_sentiment(spark, args.input_file, args.output_path, args.mode, in_parts=args.large_files)
     elif args.job == "logs":
-        review_log_extract(spark, args.input_file, args.output_path, args.mode)
+        review_log_extract(spark, args.input_file, args.output_path, args.mode, in_parts=args.large_files)
     else:
         if not args.quarantine_path:
             parser.error("--quarantine_path is required for logs-permissive")

@@ -2,8 +2,8 @@
 
 Quoting follows RFC 4180: fields holding commas, quotes or line breaks are quoted and quotes are
 doubled. Readers parse quoted line breaks (``multiLine``), so a record spanning several lines is
-one row. A multi-line CSV file cannot be split, so each file is read by one task; deliver large
-raw data as many files. Writers keep leading and trailing spaces (Spark trims them by default).
+one row. That reader takes each file whole, by one task; few large files are better read with
+``csv_parts.read_csv_parts``. Writers keep leading and trailing spaces (Spark trims them by default).
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from stagewright.schemas import EXPORT_TIMESTAMP_FORMAT, RAW_PURCHASE_SCHEMA
+from stagewright.sources.csv_parts import read_csv_parts
 from stagewright.sources.staging import ERROR_IF_EXISTS, publish
 
 READ_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true"}
@@ -29,10 +30,12 @@ WRITE_OPTIONS = {
 
 
 def read_csv_strings(
-    spark: SparkSession, path: str, multi_line: bool = True, mode: str = "PERMISSIVE"
+    spark: SparkSession, path: str, multi_line: bool = True, mode: str = "PERMISSIVE", in_parts: bool = False
 ) -> DataFrame:
     """CSV with a header; columns named by the header, every column text.
 
+    With ``in_parts`` each file is read by many tasks; headers after the first are then not compared.
+
     Empty fields, quoted or not, read as null. All files need the same columns in the same order;
     the read fails at a file whose header differs. Headers with unnamed columns cannot be compared.
     """
@@ -44,6 +47,8 @@ def read_csv_strings(
         .option("mode", mode)
     )
     found = reader.csv(path)
+    if in_parts:
+        return read_csv_parts(spark, path, found.schema)
     if any(re.fullmatch(r"_c\d+", name) for name in found.columns):
         return found
     return reader.option("enforceSchema", "false").schema(found.schema).csv(path)
@@ -69,8 +74,15 @@ def read_csv_positional(
     )
 
 
-def read_raw_purchases(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Raw purchase CSV (header), eight text columns by position."""
+def read_raw_purchases(
+    spark: SparkSession, path: str, multi_line: bool = True, in_parts: bool = False
+) -> DataFrame:
+    """Raw purchase CSV (header), eight text columns by position.
+
+    With ``in_parts`` each file is read by many tasks, which suits deliveries of few large files.
+    """
+    if in_parts:
+        return read_csv_parts(spark, path, RAW_PURCHASE_SCHEMA)
     return read_csv_positional(spark, path, RAW_PURCHASE_SCHEMA, True, multi_line)
 
 
