@@ -18,7 +18,7 @@ from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagewright.functions.cleaning import fit_text
@@ -29,8 +29,12 @@ LEDGER_SCHEMA = "load_id string, source string, rows bigint, loaded_at timestamp
 #: Column of a load's rows that holds, as a struct, a line kept out of the table; null for lines to store.
 SET_ASIDE = "set_aside"
 
+REMOVALS_SCHEMA = "load_id string, repeats string"
+
 _ENTRY = "_entry"
 _ASIDE = "_aside"
+_REMOVALS = "_removals"
+_REMOVED = "_removed"
 
 
 class TableLayoutError(RuntimeError):
@@ -198,3 +202,63 @@ def read_set_aside(spark: SparkSession, table: str, columns: str, load_id: str |
     storage = _storage(spark, table)
     folder = "load-*" if load_id is None else _folder_name(load_id)
     return _read_inner(spark, storage, _ASIDE, storage.format, f"{SET_ASIDE} struct<{columns}>", folder).select(f"{SET_ASIDE}.*")
+
+
+def repeated_loads(spark: SparkSession, table: str) -> DataFrame:
+    """(load_id, repeats) for each load that stored the same rows, each equally often, as an earlier one.
+
+    Loads are told apart by their number of rows and two independent sums of row hashes. Of equal loads the one with the
+    lowest id is the original; ids that are whole numbers sort as numbers. Loads without rows repeat nothing.
+    """
+    names = [name for name, _ in describe_columns(spark, table).collect()]
+    values = [v for name in names for v in (F.col(name).isNull(), F.col(name))]  # a null alone leaves a hash unchanged
+    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")).alias(f"sum_{seed}") for seed in (1, 2)]
+    folder = F.regexp_extract("_metadata.file_path", r"/(load-[0-9a-f]{32})/", 1)
+    contents = spark.table(table).groupBy(folder.alias("folder")).agg(F.count("*").alias("n"), *sums)
+    ids = read_ledger(spark, table).select("load_id", _folder_names(F.col("load_id")).alias("folder")).distinct()
+    same = Window.partitionBy("n", "sum_1", "sum_2").orderBy(F.col("load_id").try_cast("bigint").asc_nulls_last(), "load_id")
+    first = contents.join(ids, "folder").select("load_id", F.first("load_id").over(same).alias("repeats"))
+    return first.where("load_id != repeats")
+
+
+def _move_loads(spark: SparkSession, storage: _Storage, removal: str) -> None:
+    """Carry out a noted removal, also one that was stopped midway, and mark it as done."""
+    noted = spark.read.schema(REMOVALS_SCHEMA).json(f"{storage.location}/{_REMOVALS}/{removal}/open").collect()
+    staging.make_dirs(spark, f"{storage.location}/{_REMOVED}/{removal}")
+    for load_id, _ in noted:
+        if staging.path_exists(spark, storage.folder(load_id)):
+            staging.rename_new(spark, storage.folder(load_id), f"{storage.location}/{_REMOVED}/{removal}/{_folder_name(load_id)}")
+    staging.rename_new(spark, f"{storage.location}/{_REMOVALS}/{removal}/open", f"{storage.location}/{_REMOVALS}/{removal}/done")
+
+
+def take_out_repeated_loads(spark: SparkSession, table: str) -> int:
+    """Take every load that repeats an earlier one out of ``table``; returns how many.
+
+    The list of these loads is written first and appears by one rename. From then on the removal is decided: if it stops
+    midway, the next call finishes it before it looks for more. Until then nothing is taken out. The loads' folders
+    are kept under hidden names, and ``read_removals`` lists them. A load taken out can be stored again under its id.
+    """
+    storage = _storage(spark, table)
+    removals = f"{storage.location}/{_REMOVALS}"
+    for removal in staging.list_names(spark, removals):
+        if staging.path_exists(spark, f"{removals}/{removal}/open"):
+            _move_loads(spark, storage, removal)
+    spark.catalog.refreshTable(table)
+    found = repeated_loads(spark, table).collect()
+    if found:
+        removal = uuid.uuid4().hex
+        written = staging.staging_path(f"{storage.location}/removal")
+        try:
+            staging.write_text(spark, f"{written}/open/loads.json", "\n".join(json.dumps(r.asDict()) for r in found))
+            staging.make_dirs(spark, removals)
+            staging.rename_new(spark, written, f"{removals}/{removal}")
+        finally:
+            staging.delete_own(spark, written)
+        _move_loads(spark, storage, removal)
+        spark.catalog.refreshTable(table)
+    return len(found)
+
+
+def read_removals(spark: SparkSession, table: str) -> DataFrame:
+    """(load_id, repeats) for every load taken out of ``table``, with the load that it repeated."""
+    return _read_inner(spark, _storage(spark, table), "*/*", "json", REMOVALS_SCHEMA, _REMOVALS)

@@ -157,3 +157,32 @@ def test_late_delivery_is_split_into_skipped_set_aside_and_appended(spark, scrat
     assert sorted(r.invoice_number for r in scan_table(spark, table).collect()) == ["1", "1", "1", "2", "3", "3"]
     aside = loads.read_set_aside(spark, table, RAW.replace(" string", ":string"), "late")
     assert [tuple(r) for r in aside.collect()] == [MISFIT, MISFIT]
+
+
+def test_loads_that_repeat_another_are_taken_out_together(spark, table, monkeypatch):
+    swapped = ("1", None, "A", *LINE[3:])
+    lines = [(2, LINE), (2, LINE), (2, swapped), (10, swapped), (10, LINE), (10, LINE), (9, LINE), (9, swapped), (9, swapped)]
+    lines += [(11, LINE), (11, ("1", "A", None, *LINE[3:])), (11, LINE), (12, LINE), (12, LINE), (12, swapped), (12, NOBODY), (3, NOBODY), (4, NOBODY)]
+    backlog = spark.createDataFrame([(i, f"{i}.csv", *line) for i, line in lines], f"load_id long, source string, {RAW}")
+    purchase_jobs.purchase_backlog_load(spark, backlog, table)
+    assert scan_table(spark, table).count() == 15
+    real, calls = staging.rename_new, []
+
+    def dying(*args):
+        calls.append(args)
+        if len(calls) == stop:
+            raise KeyboardInterrupt
+        real(*args)
+
+    for stop, left in ((1, 15), (3, 12)):  # before the removal is noted, and between two loads
+        calls.clear()
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(staging, "rename_new", dying)
+            loads.take_out_repeated_loads(spark, table)
+        spark.catalog.refreshTable(table)
+        assert scan_table(spark, table).count() == left
+    assert loads.take_out_repeated_loads(spark, table) == 0
+    assert scan_table(spark, table).count() == 9
+    assert sorted(map(tuple, loads.read_removals(spark, table).collect())) == [("10", "2"), ("12", "2")]
+    assert sorted(r.load_id for r in loads.read_ledger(spark, table).collect()) == ["11", "2", "3", "4", "9"]
+    assert loads.take_out_repeated_loads(spark, table) == 0
