@@ -55,7 +55,8 @@ def integer_text_to_int(c: Column | str) -> Column:
 
 def price_to_decimal(c: Column | str, precision: int = 8, scale: int = 3) -> Column:
     """Decimal text rounded half away from zero to ``scale`` places; null when it does not fit."""
-    return _col(c).try_cast(f"decimal({precision},{scale})")
+    x = _col(c)
+    return F.when(x.rlike(_DECIMAL_TEXT), x.try_cast(f"decimal({precision},{scale})"))
 
 
 def parse_timestamp_ntz(c: Column | str, formats: Sequence[str] = INVOICE_DATE_FORMATS) -> Column:

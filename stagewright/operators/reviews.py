@@ -1,4 +1,4 @@
-"""Review-level steps: projection, token columns and the sentiment flag."""
+"""Review-level steps: projection and the sentiment flag."""
 
 from __future__ import annotations
 
@@ -7,13 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagewright.functions.text import (
-    flag_to_int,
-    keyword_flag,
-    positive_review,
-    remove_stop_words,
-    tokenize,
-)
+from stagewright.functions.text import positive_review
 from stagewright.schemas import ENGLISH_STOP_WORDS, POSITIVE_KEYWORD
 
 TEXT_COLUMN = "review_str"
@@ -24,29 +18,6 @@ def project_columns(df: DataFrame, *columns: str) -> DataFrame:
     return df.select(*[F.col(c) for c in columns])
 
 
-def with_tokens(df: DataFrame, text: str = TEXT_COLUMN, out: str = "review_words") -> DataFrame:
-    return df.withColumn(out, tokenize(text))
-
-
-def with_clean_words(
-    df: DataFrame,
-    tokens: str = "review_words",
-    out: str = "words_clean",
-    stop_words: Iterable[str] = ENGLISH_STOP_WORDS,
-) -> DataFrame:
-    return df.withColumn(out, remove_stop_words(tokens, stop_words))
-
-
-def with_keyword_flag(
-    df: DataFrame, words: str = "words_clean", out: str = "positive", keyword: str = POSITIVE_KEYWORD
-) -> DataFrame:
-    return df.withColumn(out, keyword_flag(words, keyword))
-
-
-def with_flag_as_int(df: DataFrame, flag: str = "positive", out: str = "positive_review") -> DataFrame:
-    return df.withColumn(out, flag_to_int(flag))
-
-
 def review_sentiment(
     reviews: DataFrame,
     keyword: str = POSITIVE_KEYWORD,

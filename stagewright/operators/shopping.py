@@ -111,3 +111,36 @@ def cancellation_origin(purchases: DataFrame) -> DataFrame:
     return cancelled.join(latest, key, "left").select(
         *cancelled.columns, F.col("origin.invoice").alias("origin_invoice"), F.col("origin.date").alias("origin_date")
     )
+
+
+def spending_around_reviews(reviews: DataFrame, log_dates: DataFrame, purchases: DataFrame, days: int = 30) -> DataFrame:
+    """What each reviewer spent in the ``days`` days before a review and in as many from its day on.
+
+    ``reviews`` has cid, id_review and positive_review, ``log_dates`` id_review and log_date; a review's date is its earliest
+    one. Each customer's spending is added up by day; a running total, looked up at three days, then gives both
+    sums. So a customer costs one row for each day and review date, however many purchases and reviews they have.
+    """
+    dated = log_dates.where("id_review is not null and log_date is not null").groupBy("id_review").agg(F.min("log_date").alias("review_date"))
+    written = (
+        reviews.where(F.col("id_review").isNotNull() & F.col("cid").rlike(r"^[0-9]+\z"))
+        .groupBy("cid", "id_review").agg(F.max("positive_review").alias("positive_review"))
+        .join(dated, "id_review").withColumn("customer_id", F.col("cid").try_cast("int"))
+    )
+    known = purchases.where("invoice_date is not null and quantity is not null and unit_price is not null")
+    spent = known.groupBy("customer_id", F.to_date("invoice_date").alias("day")).agg(F.sum(line_amount()).cast(AMOUNT_TYPE).alias("amount"))
+    asked = written.where("customer_id is not null").select("customer_id", "review_date").distinct()
+    looked_up = asked.select("customer_id", "review_date", F.explode(F.array(*map(F.lit, (-days - 1, -1, days - 1)))).alias("offset"))
+    total = F.sum("amount").over(Window.partitionBy("customer_id").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    totals = (
+        looked_up.withColumn("day", F.date_add("review_date", F.col("offset")))
+        .unionByName(spent, allowMissingColumns=True)
+        .withColumn("total", F.coalesce(total, F.lit(0)))
+        .where("offset is not null")
+        .groupBy("customer_id", "review_date")
+        .agg(*[F.sum(F.when(F.col("offset") == at, F.col("total"))).alias(name) for name, at in (("start", -days - 1), ("eve", -1), ("end", days - 1))])
+    )
+    amount = lambda value: F.coalesce(value, F.lit(0)).cast(AMOUNT_TYPE)
+    return written.join(totals, ["customer_id", "review_date"], "left").select(
+        "cid", "id_review", "review_date", "positive_review",
+        amount(F.col("eve") - F.col("start")).alias("spent_before"), amount(F.col("end") - F.col("eve")).alias("spent_after"),
+    )

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stagewright.functions import text
 from stagewright.operators import logs as log_ops
-from stagewright.operators import reports
+from stagewright.operators import reports, shopping
+from stagewright.operators.purchases import load_ready_rows
 from stagewright.operators.reviews import project_columns as project
 from stagewright.operators.reviews import review_sentiment as sentiment
 from stagewright.plans.purchase_reports import POSITIVE_SQL, _sql_list
-from stagewright.plans.raw import LOG_REVIEW, MOVIE_REVIEW, read_table
+from stagewright.plans.raw import LOG_REVIEW, MOVIE_REVIEW, PURCHASE_FILE, PURCHASE_HISTORY, read_table
 from stagewright.schemas import ENGLISH_STOP_WORDS
 
 _WS = "[ \\t\\n\\v\\f\\r]"
@@ -220,6 +221,14 @@ def review_log_join(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spending_around_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per review with a log date: what its author spent in the 30 days before and after, the loaded purchases included."""
+    loaded = load_ready_rows(read_table(spark, data_dir, PURCHASE_FILE))
+    purchases = read_table(spark, data_dir, PURCHASE_HISTORY).unionByName(loaded)
+    dates = staged_logs(spark, data_dir).select("id_review", "log_date")
+    return shopping.spending_around_reviews(review_sentiment(spark, data_dir), dates, purchases)
+
+
 def _sentiment_by(spark: SparkSession, data_dir: str, field: str) -> DataFrame:
     logs = staged_logs(spark, data_dir).select("id_review", field)
     return reports.sentiment_by_log_field(_reviews(spark, data_dir), logs, field)

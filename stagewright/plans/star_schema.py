@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stagewright.functions.text import positive_review
 from stagewright.operators.reports import AMOUNT_TYPE, line_amount
-from stagewright.sources.staging import ERROR_IF_EXISTS, publish
+from stagewright.sources.staging import ERROR_IF_EXISTS, delete_own, publish
 
 DIMENSIONS = ("device", "location", "os")
 
@@ -37,16 +37,22 @@ def customer_activity(reviews: DataFrame, staged_logs: DataFrame, purchases: Dat
 def write_star_schema(
     spark: SparkSession, reviews: DataFrame, staged_logs: DataFrame, purchases: DataFrame, output_path: str, mode: str = ERROR_IF_EXISTS
 ) -> None:
-    """Write ``device``, ``location``, ``os`` and ``customer_activity`` below ``output_path``, all or none."""
+    """Write ``device``, ``location``, ``os`` and ``customer_activity`` below ``output_path``, all or none.
+
+    The logs are parsed once: their distinct rows are written beside the tables, read for each of them and then removed.
+    """
 
     def write(folder: str, write_mode: str) -> None:
-        fact = customer_activity(reviews, staged_logs, purchases)
+        staged_logs.select("id_review", *DIMENSIONS).distinct().write.parquet(f"{folder}/_logs")
+        logs = spark.read.parquet(f"{folder}/_logs")
+        fact = customer_activity(reviews, logs, purchases)
         for name in DIMENSIONS:
-            values = staged_logs.select(name).distinct()
+            values = logs.select(name).distinct()
             values.select(F.monotonically_increasing_id().alias(f"{name}_key"), name).write.mode(write_mode).parquet(f"{folder}/{name}")
             written = spark.read.parquet(f"{folder}/{name}").withColumnRenamed(name, "value")
             fact = fact.join(written, F.col(name).eqNullSafe(F.col("value"))).drop("value", name)
         fact.write.mode(write_mode).parquet(f"{folder}/customer_activity")
+        delete_own(spark, f"{folder}/_logs")
 
     publish(spark, output_path, write, mode)
 
