@@ -53,9 +53,12 @@ def words(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of all parts, sorted, and their summed counts; sorted parts are merged."""
     keys, n = (np.concatenate(x) for x in zip(*parts, strict=True))
-    distinct, place = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(place, n, len(distinct)).astype(np.int64)
+    order = np.argsort(keys, kind="stable")
+    keys, n = keys[order], n[order].astype(np.int64)
+    first = np.flatnonzero(np.append(np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1]))
+    return keys[first], np.add.reduceat(n, first) if len(first) else n
 
 
 def _counted(keys: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,7 +108,12 @@ def _chunk_contexts(chunk: pa.Table) -> pa.Table:
 
 def _all_contexts(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys of all chunks, sorted, and their counts."""
-    return _summed([(_unpacked_keys(k.as_py()), _unpacked(n.as_py())) for k, n in zip(group.column("keys"), group.column("n"), strict=True)])
+    parts = []
+    for keys, n in zip(group.column("keys"), group.column("n"), strict=True):
+        parts.append((_unpacked_keys(keys.as_py()), _unpacked(n.as_py())))
+        if len(parts) > 3:
+            parts = [_summed(parts)]
+    return _summed(parts)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
