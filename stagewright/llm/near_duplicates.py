@@ -69,11 +69,20 @@ def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
             yield piece.first + i, np.unique(hashes[at[i] : at[i + 1]])
 
 
-@F.arrow_udf(StructType().add("n", "long").add("a", "long").add("b", "long").add("signature", "binary"))
+def band_keys(signatures: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each band of each signature (a row)."""
+    values = signatures.astype(np.uint64).reshape(len(signatures), -1, BAND)
+    keys = np.arange(values.shape[1], dtype=np.uint64)[None, :] + np.zeros((len(signatures), 1), np.uint64)
+    for k in range(BAND):
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + values[:, :, k])
+    return keys
+
+
+@F.arrow_udf(StructType().add("n", "long").add("a", "long").add("b", "long").add("bands", ArrayType(LongType())))
 def sketch(texts: pa.Array) -> pa.Array:
-    """Set size, a 128-bit fingerprint of the set and its signature (null for an empty set)."""
+    """Set size, a 128-bit fingerprint of the set and a key for each band of its signature (none for an empty set)."""
     size, prints = np.zeros(len(texts), np.int64), np.zeros((2, len(texts)), np.int64)
-    signatures: list[bytes | None] = [None] * len(texts)
+    keys = [np.zeros(0, np.int64)]
     for piece in pieces(texts):
         hashes, at = shingles(piece.data, piece.offsets)
         full = np.flatnonzero(np.diff(at))
@@ -89,23 +98,10 @@ def sketch(texts: pa.Array) -> pa.Array:
             permuted = short * _FACTORS[k] + _SHIFTS[k]
             table[:, k] = np.minimum.reduceat(permuted, starts)
             table[:, PERMUTATIONS + k] = np.maximum.reduceat(permuted, starts)
-        for row, i in zip(table, full, strict=True):
-            signatures[piece.first + i] = row.tobytes()
-    return pa.StructArray.from_arrays(
-        [pa.array(size), pa.array(prints[0]), pa.array(prints[1]), pa.array(signatures, pa.binary())],
-        ["n", "a", "b", "signature"],
-    )
-
-
-@F.arrow_udf(ArrayType(LongType()))
-def bands(signatures: pa.Array) -> pa.Array:
-    """One key for each band of a signature."""
-    values = np.frombuffer(b"".join(signatures.to_pylist()), np.uint32).astype(np.uint64).reshape(len(signatures), -1, BAND)
-    keys = np.arange(values.shape[1], dtype=np.uint64)[None, :] + np.zeros((len(signatures), 1), np.uint64)
-    for k in range(BAND):
-        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + values[:, :, k])
-    ends = np.arange(len(signatures) + 1, dtype=np.int32) * keys.shape[1]
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.view(np.int64).ravel()))
+        keys.append(band_keys(table).view(np.int64).ravel())
+    ends = np.concatenate([[0], np.cumsum(size > 0) * (2 * PERMUTATIONS // BAND)]).astype(np.int32)
+    bands = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys)))
+    return pa.StructArray.from_arrays([pa.array(size), pa.array(prints[0]), pa.array(prints[1]), bands], ["n", "a", "b", "bands"])
 
 
 def is_link(shared: np.ndarray | int, a: np.ndarray | int, b: np.ndarray | int) -> np.ndarray | bool:
@@ -128,6 +124,8 @@ def shingle_set(texts: pa.Array) -> pa.Array:
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) that are similar on their whole texts."""
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = texts.join(small_side(paired), "id", "left_semi")
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("left"))
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("right"))
     return checkpointed(pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b"))
@@ -217,9 +215,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sketches = checkpointed(texts.select("id", sketch("text").alias("s")).select("id", "s.*"))
     classes = checkpointed(
         sketches.where("n > 0 and id is not null").groupBy("a", "b")
-        .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("signature").alias("signature"))
+        .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands"))
     )
-    banded = classes.select("id", F.explode(bands("signature")).alias("band"))
+    banded = classes.select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     met = checkpointed(banded.join(shared, "band"))
 
