@@ -31,13 +31,9 @@ RUN_BYTES = 8 << 20
 MERGE_BYTES = 16 << 20
 
 _RUN = pa.schema([
-    ("merge", pa.int64()), ("lengths", pa.list_(pa.int32())), ("rests", pa.list_(pa.binary())), ("befores", pa.list_(pa.binary())),
+    ("lengths", pa.list_(pa.int32())), ("rests", pa.list_(pa.binary())), ("befores", pa.list_(pa.binary())),
     ("counts", pa.list_(pa.int32())), ("ids", pa.list_(pa.int64())), ("prints", pa.list_(pa.int64())), ("firsts", pa.list_(pa.int64())),
 ])
-_RUN_DDL = (
-    "merge long, lengths array<int>, rests array<binary>, befores array<binary>, counts array<int>, "
-    "ids array<long>, prints array<long>, firsts array<long>"
-)
 _KEPT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())])
 
 
@@ -114,8 +110,8 @@ def merge_runs(runs: list[tuple[list[int], list[bytes]]]) -> Iterator[tuple[int,
             node //= 2
 
 
-def _run_rows(found: dict[int, list[tuple]]) -> Iterator[pa.RecordBatch]:
-    """For each merge, its rows (suffix, before, id, print, first) as a sorted, front-coded run.
+def _run_rows(found: dict[int, list[tuple]]) -> Iterator[tuple[int, bytes]]:
+    """For each merge, its rows (suffix, before, id, print, first) as a sorted, front-coded and compressed run.
 
     Equal (suffix, before) stand once, with all their places.
     """
@@ -129,8 +125,11 @@ def _run_rows(found: dict[int, list[tuple]]) -> Iterator[pa.RecordBatch]:
             counts.append(sum(1 for _ in same))
             last = suffix
         _, _, ids, prints, firsts = zip(*rows, strict=True)
-        columns = [merge, lengths, rests, befores, counts, ids, prints, firsts]
-        yield pa.RecordBatch.from_arrays([pa.array([c], f.type) for c, f in zip(columns, _RUN, strict=True)], schema=_RUN)
+        columns = [lengths, rests, befores, counts, ids, prints, firsts]
+        out = pa.BufferOutputStream()
+        with pa.ipc.new_stream(out, _RUN, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(pa.RecordBatch.from_arrays([pa.array([c], f.type) for c, f in zip(columns, _RUN, strict=True)], schema=_RUN))
+        yield merge, out.getvalue().to_pybytes()
 
 
 def _known_earlier(group: list[tuple]) -> Iterator[tuple[int, int, int, int]]:
@@ -161,7 +160,7 @@ def _known_earlier(group: list[tuple]) -> Iterator[tuple[int, int, int, int]]:
 
 
 def _resolve(runs: pa.Table) -> pa.Table:
-    columns = runs.to_pydict()
+    columns = pa.concat_tables(pa.ipc.open_stream(run.as_buffer()).read_all() for run in runs.column("run")).to_pydict()
     ends = [np.cumsum(counts).tolist() for counts in columns["counts"]]
     out: list[tuple[int, int, int, int]] = []
     group: list[tuple] = []
@@ -231,9 +230,10 @@ def repeated_spans(blocks: DataFrame, n_merges: int) -> DataFrame:
             for doc, mark, start, m, a, f, z in zip(*(x.tolist() for x in places), strict=True):
                 # the suffix ends with the last string that has this anchor
                 found.setdefault(m, []).append((raw[a : z + SPAN], raw[f:a], doc, mark, start))
-        return pa.Table.from_batches(_run_rows(found), _RUN)
+        merges, packed = zip(*_run_rows(found), strict=True) if found else ((), ())
+        return pa.table({"merge": pa.array(merges, pa.int64()), "run": pa.array(packed, pa.binary())})
 
-    sent = blocks.groupBy("block").cogroup(repeated_anchors(blocks, n_merges).groupBy("block")).applyInArrow(runs, _RUN_DDL)
+    sent = blocks.groupBy("block").cogroup(repeated_anchors(blocks, n_merges).groupBy("block")).applyInArrow(runs, "merge long, run binary")
     return sent.groupBy("merge").applyInArrow(_resolve, "doc_id long, print long, start long, stop long")
 
 
