@@ -209,6 +209,23 @@ FROM p JOIN s sa ON sa.stock_code = product_a JOIN s sb ON sb.stock_code = produ
 """
 
 
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten products for each customer that similar customers bought and they did not."""
+    return shopping.product_recommendations(read_table(spark, data_dir, PURCHASE_HISTORY))
+
+
+PRODUCT_RECOMMENDATIONS_SQL = f"""
+WITH h AS (SELECT DISTINCT customer_id, stock_code FROM purchase_history WHERE stock_code IS NOT NULL AND {_SALE_SQL}),
+     alike AS (SELECT a.customer_id, b.customer_id AS other, count(*) AS shared
+               FROM h a JOIN h b ON a.stock_code = b.stock_code AND a.customer_id <> b.customer_id GROUP BY ALL),
+     s AS (SELECT alike.customer_id, h.stock_code, CAST(sum(shared) AS BIGINT) AS score
+           FROM alike JOIN h ON h.customer_id = other GROUP BY ALL),
+     r AS (SELECT s.*, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, stock_code) AS INTEGER) AS rank
+           FROM s ANTI JOIN h USING (customer_id, stock_code))
+SELECT customer_id, rank, stock_code, score FROM r WHERE rank <= 10
+"""
+
+
 def customer_retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month of first purchase: how many of those customers bought again in each later month."""
     return shopping.customer_retention_by_cohort(read_table(spark, data_dir, PURCHASE_HISTORY))

@@ -26,6 +26,7 @@ CASES = [
     ("customer_behavior_metric", pr.customer_behavior_metric, pr.CUSTOMER_BEHAVIOR_METRIC_SQL),
     ("customer_rfm_scores", pr.customer_rfm_scores, pr.CUSTOMER_RFM_SCORES_SQL),
     ("products_bought_together", pr.products_bought_together, pr.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    ("product_recommendations", pr.product_recommendations, pr.PRODUCT_RECOMMENDATIONS_SQL),
     ("customer_retention_by_cohort", pr.customer_retention_by_cohort, pr.CUSTOMER_RETENTION_BY_COHORT_SQL),
     ("cancellation_origin", pr.cancellation_origin, pr.CANCELLATION_ORIGIN_SQL),
     ("word_counts_by_customer", rr.word_counts_by_customer, rr.WORD_COUNTS_BY_CUSTOMER_SQL),
