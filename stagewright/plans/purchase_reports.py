@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stagewright.operators import purchases as ops
-from stagewright.operators import reports, shopping
+from stagewright.operators import recommendations, reports, shopping
 from stagewright.plans.raw import (
     MOVIE_REVIEW,
     PURCHASE_FILE,
@@ -211,7 +211,7 @@ FROM p JOIN s sa ON sa.stock_code = product_a JOIN s sb ON sb.stock_code = produ
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten products for each customer that similar customers bought and they did not."""
-    return shopping.product_recommendations(read_table(spark, data_dir, PURCHASE_HISTORY))
+    return recommendations.product_recommendations(read_table(spark, data_dir, PURCHASE_HISTORY))
 
 
 PRODUCT_RECOMMENDATIONS_SQL = f"""
