@@ -143,14 +143,16 @@ def duplicate_rows(df: DataFrame, copies: str = "copies") -> DataFrame:
 
 def repeated_lines(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Distinct rows of ``later`` also present in ``earlier`` (exact text, nulls equal), with
-    their number of copies on each side."""
+    their number of copies on each side.
+
+    Only the rows of ``later`` are held in memory; those of ``earlier`` are passed by them, and few are left to count.
+    """
     cols = later.columns
-    both = later.withColumn("_late", F.lit(1)).unionAll(earlier.toDF(*cols).withColumn("_late", F.lit(0)))
-    return (
-        both.groupBy(*cols)
-        .agg(F.sum("_late").alias("late_copies"), F.sum(1 - F.col("_late")).alias("earlier_copies"))
-        .where("late_copies > 0 and earlier_copies > 0")
-    )
+    late = later.groupBy(*cols).agg(F.count("*").alias("late_copies"))
+    early = earlier.toDF(*[f"_earlier_{c}" for c in cols])
+    same = [late[c].eqNullSafe(early[f"_earlier_{c}"]) for c in cols]
+    found = early.join(late.hint("shuffle_hash"), same).select(*cols, "late_copies")
+    return found.groupBy(*cols, "late_copies").agg(F.count("*").alias("earlier_copies"))
 
 
 def approx_distinct_customers_by_country(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:

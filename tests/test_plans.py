@@ -89,3 +89,11 @@ def test_late_lines_filter_by_a_scalar_cutoff(spark):
     plan = plan_text(pr.late_purchase_lines(spark, _data()), "simple")
     assert "Subquery" in plan
     assert "Join" not in plan and "CartesianProduct" not in plan
+
+
+def test_earlier_purchase_lines_pass_by_the_later_ones(spark):
+    """The lines delivered before are many; they are neither sorted nor grouped before most of them are gone."""
+    plan = plan_text(pr.redelivered_purchase_lines(spark, _data()), "simple")
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
+    above, below = plan.split("ShuffledHashJoin", 1)
+    assert "HashAggregate" in above and below.count("HashAggregate") == 2
