@@ -6,9 +6,9 @@ restarted query neither skips nor repeats a file:
 
 * ``review_sentiment_stream`` / ``review_log_stream`` append to a file sink, whose commit log
   makes each micro-batch's output visible exactly once;
-* ``purchase_stream_load`` stores each micro-batch in the typed table as one load named after the
-  batch, so a batch replayed after a crash is not stored twice; with the default of one file per
-  micro-batch each file is all or nothing;
+* ``purchase_stream_load`` stores each file in the typed table as one load, all or nothing, named after
+  the batch and the file, so a batch replayed after a crash stores no file twice; the files of a
+  micro-batch are loaded side by side;
 * ``review_activity_by_day_stream`` keeps running counts per (log_date, device) in streaming
   state. There is no watermark, so late rows are never dropped; the state holds one row per
   (date, device) pair, which grows with the calendar, not with the data. Each micro-batch
@@ -18,19 +18,25 @@ restarted query neither skips nor repeats a file:
 
 from __future__ import annotations
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stagewright.operators.logs import stage_logs
-from stagewright.operators.purchases import load_ready_rows
 from stagewright.operators.reviews import review_sentiment
-from stagewright.schemas import RAW_LOG_SCHEMA, RAW_PURCHASE_SCHEMA, RAW_REVIEW_SCHEMA
+from stagewright.plans.purchase_jobs import user_purchase_load
+from stagewright.schemas import RAW_LOG_SCHEMA, RAW_REVIEW_SCHEMA
 from stagewright.sources.avro import AVRO_FORMAT
 from stagewright.sources.csv import READ_OPTIONS
-from stagewright.sources.loads import store_load
 from stagewright.sources.tables import create_purchase_table
 
+#: Purchase files that are loaded at the same time.
+FILES_AT_ONCE = 32
+
 
 def read_csv_stream(
     spark: SparkSession, input_dir: str, schema, max_files_per_trigger: int | None = None, by_position: bool = False
@@ -97,19 +103,33 @@ def purchase_stream_load(
     table: str,
     checkpoint_dir: str,
     location: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append each arriving raw purchase file to the typed table, exactly once."""
+    """Append each arriving raw purchase file to the typed table, exactly once.
+
+    A file with a value that does not fit stores nothing and fails the query, but only after the other files of
+    its micro-batch are stored; these are skipped when the batch is run again.
+    """
     create_purchase_table(spark, table, location)
-    raw = read_csv_stream(spark, input_dir, RAW_PURCHASE_SCHEMA, files_per_batch, by_position=True)
+    # only the names of arriving files are read here, not their content
+    arriving = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    if files_per_batch:
+        arriving = arriving.option("maxFilesPerTrigger", str(files_per_batch))
     stream_id = checkpoint_dir.rstrip("/")
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        store_load(load_ready_rows(batch), table, f"{stream_id}#{batch_id}", input_dir)
+        def load(path: str) -> None:
+            exact = re.sub(r"([\\\[\]{}*?])", r"\\\1", path)  # a name is no pattern
+            user_purchase_load(spark, exact, table, f"{stream_id}#{batch_id}#{path}", location)
 
-    writer = raw.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint_dir)
-    return _start(writer, trigger)
+        with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+            loads = [pool.submit(inheritable_thread_target(spark)(load), r.path) for r in batch.collect()]
+        for finished in loads:
+            finished.result()
+
+    writer = arriving.load(input_dir).select("path").writeStream.foreachBatch(load_batch)
+    return _start(writer.option("checkpointLocation", checkpoint_dir), trigger)
 
 
 def review_activity_by_day_stream(

@@ -79,3 +79,19 @@ def test_purchase_stream_appends_each_file_once(spark, scratch):
     _run(jobs.purchase_stream_load(spark, inbox, table, ckpt, location))
     _run(jobs.purchase_stream_load(spark, inbox, table, ckpt, location))
     assert scan_table(spark, table).count() == 3
+
+
+def test_a_purchase_file_that_does_not_fit_holds_up_no_other(spark, scratch):
+    """Three files arrive together; the second has a made-up quantity that is no number."""
+    schema = ", ".join(f"{c} string" for c in RAW_PURCHASE_COLUMNS)
+    inbox, ckpt = f"{scratch}/in", f"{scratch}/ckpt"
+    db = "s" + os.path.basename(scratch).replace("-", "_").lower()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{scratch}/wh'")
+    table, location = f"{db}.user_purchase", f"{scratch}/wh/user_purchase"
+    for name, quantity in (("a", "1"), ("b", "many"), ("c [d]%20", "3")):
+        line = (name, "A", "x", quantity, "1/2/2021 3:04", "1.5", "7.0", "UK")
+        _deliver(spark, [line, line], schema, scratch, inbox, name)
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="does not fit"):
+            _run(jobs.purchase_stream_load(spark, inbox, table, ckpt, location))
+        assert sorted(r.quantity for r in scan_table(spark, table).collect()) == [1, 1, 3, 3]
