@@ -67,12 +67,14 @@ def _counted(keys: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """64-bit numbers with their lowest bytes first, then the next ones; those of small numbers are mostly zero and compress well."""
-    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """How many 64-bit numbers, then their lowest bytes, the next ones and so on, compressed; those of small numbers are mostly zero."""
+    raw = numbers.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(numbers).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
 
 
 def _unpacked(raw: bytes) -> np.ndarray:
-    return np.frombuffer(raw, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+    n = int.from_bytes(raw[:8], "little")
+    return np.frombuffer(pa.decompress(raw[8:], 8 * n, "zstd"), np.uint8).reshape(8, n).T.copy().view("<i8").ravel()
 
 
 def _packed_keys(keys: np.ndarray) -> bytes:
@@ -200,21 +202,23 @@ def byte_model(chunked: DataFrame) -> DataFrame:
 
     ``chunked`` has chunk, text and learn; only rows with ``learn`` count.
     """
-    held = chunked.groupBy("chunk").applyInArrow(_chunk_contexts, "chunk long, last long, keys binary, n binary")
-    by_last = checkpointed(held).groupBy("last")
-    tops = by_last.applyInArrow(_roots, "prefix long, zeros long, ones long, weighted double")
-    root = np.zeros((3, 256))
-    for r in tops.groupBy("prefix").agg(F.sum("zeros"), F.sum("ones"), F.sum("weighted")).collect():
-        own = _log_kt(np.array([r[1]]), np.array([r[2]]))[0]
-        root[:, r[0]] = np.exp(own - np.logaddexp(own, r[3])), r[1], r[2]
+    # one query, so that texts and contexts are exchanged once for all that read them
+    held = chunked.groupBy("chunk").applyInArrow(_chunk_contexts, "chunk long, last long, keys binary, n binary").repartition("last")
+    tops = held.groupBy("last").applyInArrow(_roots, "prefix long, zeros long, ones long, weighted double")
+    sums = tops.groupBy("prefix").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "weighted")])
+    roots = sums.agg(F.collect_list(F.struct("prefix", "zeros", "ones", "weighted"))).scalar()
 
     def answers(group: pa.Table) -> pa.Table:
+        root = np.zeros((3, 256))
+        for prefix, zeros, ones, weighted in (r.values() for r in group.column("roots")[0].as_py()):
+            own = _log_kt(np.array([zeros]), np.array([ones]))[0]
+            root[:, prefix] = np.exp(own - np.logaddexp(own, weighted)), zeros, ones
         keys, n = _all_contexts(group)
         values = _code_lengths(keys, n, root)
-        own = [values[np.searchsorted(keys, _unpacked_keys(k.as_py()))].tobytes() for k in group.column("keys")]
+        own = [_packed(values[np.searchsorted(keys, _unpacked_keys(k.as_py()))].view("<i8")) for k in group.column("keys")]
         return pa.table({"chunk": group.column("chunk"), "keys": group.column("keys"), "values": pa.array(own, pa.binary())})
 
-    return by_last.applyInArrow(answers, "chunk long, keys binary, values binary")
+    return held.withColumn("roots", roots).groupBy("last").applyInArrow(answers, "chunk long, keys binary, values binary")
 
 
 def _chunk_words(chunk: pa.Table) -> pa.Table:
@@ -239,7 +243,7 @@ def _scores(chunk: pa.Table, answers: pa.Table) -> pa.Table:
     none = [np.zeros(0, np.int64)]
     known = np.concatenate(none + [_unpacked_keys(k.as_py()) for k in of_bytes.column("keys")])
     order = np.argsort(known)
-    known, values = known[order], np.concatenate(none + [np.frombuffer(v.as_py()) for v in of_bytes.column("values")])[order]
+    known, values = known[order], np.concatenate(none + [_unpacked(v.as_py()).view("<f8") for v in of_bytes.column("values")])[order]
     size = len(chunk)
     out = {"n_tokens": np.ones(size, np.int64), "n_known": np.zeros(size, np.int64), "raw": np.zeros(size), "score": np.zeros(size)}
     n_end = counts[np.searchsorted(keys, _END)] if size else 0
