@@ -4,17 +4,15 @@ Every string of ``SPAN`` bytes is looked up by its anchor, the ``ANCHOR`` bytes
 strings have equal anchors, so only suffixes that begin at anchors matter, and of these only those whose
 anchor occurs more than once. Blocks of documents first exchange the hashes of their anchors to learn which do.
 Then they send those suffixes as sorted runs, each as the length it shares with the one before and
-the bytes after that. A loser tree merges the runs; it knows how much of each suffix agrees with the last one
-taken and compares only what follows. Neighbours that share enough bytes are then resolved to the smallest
-document for each string.
+the bytes after that. A merge puts the runs in one order, where suffixes that begin alike are neighbours. The bytes
+before the anchors are sorted in the same way. Both orders together tell which strings are equal, and
+each string is resolved to its smallest document.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +24,17 @@ from stagewright.llm.textbytes import Piece, gram_hashes, pieces
 
 SPAN = 50
 ANCHOR = 16
+#: Most bytes of a string that stand before its anchor.
+BEFORE = SPAN - ANCHOR
 #: Text in one block, which gives one sorted run for each merge, and text whose suffixes meet in one merge, about.
 RUN_BYTES = 8 << 20
 MERGE_BYTES = 16 << 20
+#: Text whose anchors are sought at once; the arrays for it fit a processor's cache.
+PIECE_BYTES = 1 << 17
+#: Places whose strings are compared with earlier documents at once.
+PLACES = 1 << 16
 
-_RUN = pa.schema([
-    ("lengths", pa.list_(pa.int32())), ("rests", pa.list_(pa.binary())), ("befores", pa.list_(pa.binary())),
-    ("counts", pa.list_(pa.int32())), ("ids", pa.list_(pa.int64())), ("prints", pa.list_(pa.int64())), ("firsts", pa.list_(pa.int64())),
-])
+_RUN = pa.schema([("merge", pa.int64()), ("suffixes", pa.int64()), ("places", pa.int64()), ("size", pa.int64()), ("run", pa.binary())])
 _KEPT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())])
 
 
@@ -74,139 +75,159 @@ def merge_runs(runs: list[tuple[list[int], list[bytes]]]) -> Iterator[tuple[int,
 
     A run has, for each suffix, the length it shares with the one before it and its other bytes.
     """
-    n = 1 << max(len(runs) - 1, 0).bit_length()
-    suffix: list[bytes | None] = [run[1][0] if run[1] else None for run in runs] + [None] * (n - len(runs))
-    shared, place, losers = [0] * n, [0] * n, [0] * n
-
-    def play(a: int, b: int) -> tuple[int, int]:
-        x, y = suffix[a], suffix[b]
-        if x is None or y is None:
-            return (b, a) if x is None else (a, b)
-        if shared[a] != shared[b]:
-            return (a, b) if shared[a] > shared[b] else (b, a)
-        common = shared_length(x, y, shared[a])
-        if x[common : common + 1] <= y[common : common + 1]:
-            shared[b] = common
-            return a, b
-        shared[a] = common
-        return b, a
-
-    winners = [0] * n + list(range(n))
-    for node in range(n - 1, 0, -1):
-        winners[node], losers[node] = play(winners[2 * node], winners[2 * node + 1])
-    best = winners[1] if n > 1 else 0
-    while (taken := suffix[best]) is not None:
-        yield best, place[best], shared[best], taken
-        place[best] += 1
-        lengths, rests = runs[best]
-        if place[best] < len(rests):
-            shared[best] = lengths[place[best]]
-            suffix[best] = taken[: shared[best]] + rests[place[best]]
-        else:
-            suffix[best] = None
-        node = (best + n) // 2
-        while node:
-            best, losers[node] = play(best, losers[node])
-            node //= 2
-
-
-def _run_rows(found: dict[int, list[tuple]]) -> Iterator[tuple[int, bytes]]:
-    """For each merge, its rows (suffix, before, id, print, first) as a sorted, front-coded and compressed run.
-
-    Equal (suffix, before) stand once, with all their places.
+    suffixes: list[bytes] = []
+    places: list[tuple[int, int]] = []
+    for run, (lengths, rests) in enumerate(runs):
+        suffix = b""
+        for shared, rest in zip(lengths, rests, strict=True):
+            suffix = suffix[:shared] + rest
+            suffixes.append(suffix)
+        places += [(run, place) for place in range(len(rests))]
+    last = b""
+    for i in sorted(range(len(suffixes)), key=suffixes.__getitem__):  # finds the runs and merges them
+        yield *places[i], shared_length(last, suffixes[i], 0), suffixes[i]
+        last = suffixes[i]
+
+
+def _contexts(piece: Piece, at: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A row of bytes for each anchor: the suffix, the bytes before it from the nearest on, and the length of both.
+
+    Together they hold the strings that start at ``first`` to ``last``; each is filled up with zeros.
     """
-    for merge, rows in found.items():
-        rows.sort()
-        lengths, rests, befores, counts, last = [], [], [], [], b""
-        for (suffix, before), same in groupby(rows, itemgetter(0, 1)):
-            lengths.append(shared_length(last, suffix, 0))
-            rests.append(suffix[lengths[-1] :])
-            befores.append(before)
-            counts.append(sum(1 for _ in same))
-            last = suffix
-        _, _, ids, prints, firsts = zip(*rows, strict=True)
-        columns = [lengths, rests, befores, counts, ids, prints, firsts]
-        out = pa.BufferOutputStream()
-        with pa.ipc.new_stream(out, _RUN, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-            stream.write_batch(pa.RecordBatch.from_arrays([pa.array([c], f.type) for c, f in zip(columns, _RUN, strict=True)], schema=_RUN))
-        yield merge, out.getvalue().to_pybytes()
-
-
-def _known_earlier(group: list[tuple]) -> Iterator[tuple[int, int, int, int]]:
-    """(id, print, start, stop) of the bytes that a smaller id holds too.
-
-    ``group`` has (suffix, before, places) that share an anchor; places are (id, print, first).
+    before, after = (at - first)[:, None], (last + SPAN - at)[:, None]
+    around = np.lib.stride_tricks.sliding_window_view(np.pad(piece.data, (BEFORE, SPAN)), BEFORE + SPAN)[at]
+    column = np.arange(BEFORE + SPAN)
+    around = np.where((column >= BEFORE - before) & (column < BEFORE + after), around, np.uint8(0))
+    return np.hstack([around[:, BEFORE:], around[:, :BEFORE][:, ::-1], after.astype(np.uint8), before.astype(np.uint8)])
+
+
+def _agreement(rows: np.ndarray) -> np.ndarray:
+    """How many first bytes each row of a matrix shares with the row before; none for the first row."""
+    differ = np.ones((len(rows), rows.shape[1] + 1), bool)
+    differ[1:, :-1] = rows[1:] != rows[:-1]
+    shared = differ.argmax(axis=1)
+    shared[:1] = 0
+    return shared
+
+
+def _run_rows(merge: np.ndarray, contexts: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int, int, int, bytes]]:
+    """(merge, suffixes, places, size, run): for each merge its contexts as a sorted, front-coded and compressed run.
+
+    Equal contexts stand once, with all their ``places``, which are (id, print, first).
     """
-    strings: dict[tuple[int, bytes], int] = {}
-    seen = []
-    for suffix, before, places in group:
-        whole, doc = before + suffix, min(places)[0]
-        own = [(len(before) - at, whole[at : at + SPAN]) for at in range(len(whole) - SPAN + 1)]
-        for string in own:
-            if strings.get(string, doc) >= doc:
-                strings[string] = doc
-        seen.append((own, places))
-    for own, places in seen:
-        least = [strings[string] for string in own]
-        lowest, highest = min(least), max(least)
-        for doc, mark, first in places:
-            if doc > highest:
-                yield doc, mark, first, first + len(least) - 1 + SPAN
-            elif doc > lowest:
-                for earlier, run in groupby(enumerate(least), lambda x: x[1] < doc):
-                    if earlier:
-                        at = [i for i, _ in run]
-                        yield doc, mark, first + at[0], first + at[-1] + SPAN
+    keys = np.hstack([merge.astype(">u4")[:, None].view(np.uint8), contexts])
+    order = np.argsort(keys.view(f"S{keys.shape[1]}").ravel(), kind="stable")
+    keys, places = keys[order], places[order]
+    new = np.flatnonzero(_agreement(keys) < keys.shape[1])
+    counts = np.diff(np.append(new, len(keys))).astype(np.int32)
+    keys, merge = keys[new], merge[order][new]
+    suffixes, befores, after, before = keys[:, 4 : 4 + SPAN], keys[:, 4 + SPAN : -2], keys[:, -2], keys[:, -1]
+    merges, starts = np.unique(merge, return_index=True)
+    shared = np.minimum(_agreement(suffixes), np.minimum(after, np.roll(after, 1))).astype(np.uint8)
+    shared[starts] = 0
+    column = np.arange(SPAN)
+    rest = (column >= shared[:, None]) & (column < after[:, None])
+    for m, start, stop in zip(merges.tolist(), starts, np.append(starts[1:], len(keys)), strict=True):
+        own = slice(start, stop)
+        held = places[new[start] : new[start] + counts[own].sum()]
+        parts = [held.T, counts[own], shared[own], after[own], before[own], suffixes[own][rest[own]], befores[own][column[:BEFORE] < before[own, None]]]
+        raw = b"".join(part.tobytes() for part in parts)
+        yield m, int(stop - start), len(held), len(raw), pa.compress(raw, "zstd", asbytes=True)
+
+
+def _read_run(n: int, n_places: int, size: int, run: bytes) -> tuple[np.ndarray, ...]:
+    """(places, counts, shared, after, before, rests, befores) of a compressed run, as `_run_rows` wrote them."""
+    raw, at, parts = pa.decompress(run, size, "zstd"), 0, []
+    for kind, length in ((np.int64, 3 * n_places), (np.int32, n), (np.uint8, n), (np.uint8, n), (np.uint8, n)):
+        parts.append(np.frombuffer(raw, kind, length, at))
+        at += parts[-1].nbytes
+    _, _, shared, after, before = parts
+    n_rest = int(after.sum(dtype=np.int64) - shared.sum(dtype=np.int64))
+    rests, befores = np.frombuffer(raw, np.uint8, n_rest, at), np.frombuffer(raw, np.uint8, int(before.sum(dtype=np.int64)), at + n_rest)
+    return parts[0].reshape(3, -1), *parts[1:], rests, befores
+
+
+def _smallest_ids(own: np.ndarray, shared: np.ndarray, after: np.ndarray, before: np.ndarray, befores: np.ndarray) -> np.ndarray:
+    """For each suffix, in order, the smallest id that holds each of its strings, by how the string lies around the anchor.
+
+    Column c is for strings with ``BEFORE - c`` bytes before the anchor; where there is none it has the largest number.
+    ``own`` has the smallest id of each suffix, ``befores`` the bytes before it from the nearest on.
+    """
+    order = np.argsort(befores.view(f"S{BEFORE}").ravel(), kind="stable")
+    alike = _agreement(befores[order])
+    least = np.full((len(own), BEFORE + 1), np.iinfo(np.int64).max)
+    kind = np.empty(len(own), np.int64)
+    for column in range(BEFORE + 1):
+        kind[order] = np.cumsum(alike < BEFORE - column)
+        rows = np.flatnonzero((before >= BEFORE - column) & (after >= ANCHOR + column))
+        if not len(rows):
+            continue
+        string = (np.cumsum(shared < ANCHOR + column) * (len(own) + 1) + kind)[rows]
+        by_string = np.argsort(string, kind="stable")  # nearly sorted already
+        string, rows = string[by_string], rows[by_string]
+        new = np.flatnonzero(np.append(True, string[1:] != string[:-1]))
+        least[rows, column] = np.repeat(np.minimum.reduceat(own[rows], new), np.diff(np.append(new, len(rows))))
+    return least
 
 
 def _resolve(runs: pa.Table) -> pa.Table:
-    columns = pa.concat_tables(pa.ipc.open_stream(run.as_buffer()).read_all() for run in runs.column("run")).to_pydict()
-    ends = [np.cumsum(counts).tolist() for counts in columns["counts"]]
-    out: list[tuple[int, int, int, int]] = []
-    group: list[tuple] = []
-    held: tuple | None = None  # the suffix before, until the one after shows what both share
-
-    def settle(shared_before: int, shared_after: int) -> None:
-        if held is None:
-            return
-        suffix, run, place = held
-        before, count, end = columns["befores"][run][place], columns["counts"][run][place], ends[run][place]
-        if count > 1 or max(shared_before, shared_after) >= SPAN - len(before):
-            group.append((suffix, before, list(zip(*(columns[c][run][end - count : end] for c in ("ids", "prints", "firsts")), strict=True))))
-
-    held_shared = 0
-    for run, place, shared, suffix in merge_runs(list(zip(columns["lengths"], columns["rests"], strict=True))):
-        settle(held_shared, shared)
-        if shared < ANCHOR and group:
-            out += _known_earlier(group)
-            group.clear()
-        held, held_shared = (suffix, run, place), shared
-    settle(held_shared, 0)
-    out += _known_earlier(group)
-    doc, mark, start, stop = zip(*out, strict=True) if out else ((), (), (), ())
-    return pa.table({"doc_id": pa.array(doc, pa.int64()), "print": pa.array(mark, pa.int64()), "start": pa.array(start, pa.int64()), "stop": pa.array(stop, pa.int64())})
+    read = [_read_run(*run) for run in zip(*(runs.column(c).to_pylist() for c in ("suffixes", "places", "size", "run")), strict=True)]
+    places, counts, shared, after, before, rests, befores = (np.concatenate(part, axis=-1) for part in zip(*read, strict=True))
+    bounds = np.append(0, np.cumsum(after.astype(np.int64) - shared))
+    raw = rests.tobytes()
+    cut = [raw[a:z] for a, z in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+    begin = np.append(0, np.cumsum([len(run[1]) for run in read]))
+    lists = [(shared[a:z].tolist(), cut[a:z]) for a, z in zip(begin[:-1], begin[1:], strict=True)]
+    merged = np.fromiter(((run, place, same) for run, place, same, _ in merge_runs(lists)), np.dtype((np.int64, 3)), len(cut))
+    order = begin[merged[:, 0]] + merged[:, 1]
+
+    padded = np.zeros((len(cut), BEFORE), np.uint8)
+    padded[np.arange(BEFORE) < before[:, None]] = befores
+    own = np.minimum.reduceat(places[0], np.cumsum(counts) - counts)
+    least = np.empty((len(cut), BEFORE + 1), np.int64)
+    least[order] = _smallest_ids(own[order], merged[:, 2], after[order], before[order], padded[order])
+
+    suffix, found = np.repeat(np.arange(len(cut)), counts), []
+    for at in range(0, len(suffix), PLACES):
+        (ids, prints, firsts), row = places[:, at : at + PLACES], suffix[at : at + PLACES]
+        known = np.zeros((len(row), BEFORE + 3), np.int8)
+        known[:, 1:-1] = least[row] < ids[:, None]
+        change = np.diff(known, axis=1)
+        (place, start), (_, stop) = np.nonzero(change > 0), np.nonzero(change < 0)
+        zero = firsts[place] + before[row[place]] - BEFORE
+        found.append((ids[place], prints[place], zero + start, zero + stop - 1 + SPAN))
+    return pa.table(dict(zip(("doc_id", "print", "start", "stop"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
 
 def _numbers(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64)
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which of ``values`` stand in the sorted array ``known``."""
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values if len(known) else np.zeros(len(values), bool)
+
+
 def repeated_anchors(blocks: DataFrame, n_merges: int) -> DataFrame:
     """(block, hashes): for each block of ``blocks`` its anchors that also occur elsewhere, as packed 64-bit hashes."""
 
     def listed(block: tuple, docs: pa.Table) -> pa.Table:
         docs = docs.filter(pc.is_valid(docs.column("doc_id")))
-        grams = np.concatenate([np.zeros(0, np.uint64)] + [anchors(piece)[4] for piece in pieces(docs.column("text"))])
+        grams = np.concatenate([np.zeros(0, np.uint64)] + [anchors(piece)[4] for piece in pieces(docs.column("text"), PIECE_BYTES)])
         grams, counts = np.unique(grams, return_counts=True)
-        merge = grams % np.uint64(n_merges)
-        rows = [(m, grams[own & (counts == 1)].tobytes(), grams[own & (counts > 1)].tobytes()) for m in np.unique(merge) for own in [merge == m]]
+        order = np.argsort(grams % np.uint64(n_merges), kind="stable")
+        grams, single = grams[order], counts[order] == 1
+        merge, starts = np.unique(grams % np.uint64(n_merges), return_index=True)
+        own = [slice(a, z) for a, z in zip(starts, np.append(starts[1:], len(grams)), strict=True)] if len(grams) else []
+        rows = [(m, grams[x][single[x]].tobytes(), grams[x][~single[x]].tobytes()) for m, x in zip(merge.tolist(), own, strict=True)]
         merges, once, often = zip(*rows, strict=True) if rows else ((), (), ())
         return pa.table({"block": pa.array([block[0].as_py()] * len(rows), pa.int64()), "merge": pa.array(merges, pa.int64()), "once": pa.array(once, pa.binary()), "often": pa.array(often, pa.binary())})
 
     def shared(lists: pa.Table) -> pa.Table:
         grams, counts = np.unique(np.concatenate([_numbers(lists.column("once")), np.repeat(_numbers(lists.column("often")), 2)]), return_counts=True)
         repeated = grams[counts > 1]
-        own = [np.intersect1d(np.frombuffer(x, np.uint64), repeated, assume_unique=True).tobytes() + y for x, y in zip(lists.column("once").to_pylist(), lists.column("often").to_pylist(), strict=True)]
+        once = [np.frombuffer(x, np.uint64) for x in lists.column("once").to_pylist()]
+        own = [x[_among(x, repeated)].tobytes() + y for x, y in zip(once, lists.column("often").to_pylist(), strict=True)]
         return pa.table({"block": lists.column("block"), "hashes": pa.array(own, pa.binary())})
 
     lists = blocks.groupBy("block").applyInArrow(listed, "block long, merge long, once binary, often binary")
@@ -220,20 +241,18 @@ def repeated_spans(blocks: DataFrame, n_merges: int) -> DataFrame:
         docs = docs.filter(pc.is_valid(docs.column("doc_id")))
         wanted = np.sort(_numbers(lists.column("hashes")))
         ids, prints = docs.column("doc_id").to_numpy(), docs.column("print").to_numpy()
-        found: dict[int, list[tuple]] = {}
-        for piece in pieces(docs.column("text")) if len(wanted) else ():
-            raw, (text, at, first, last, gram) = piece.data.tobytes(), anchors(piece)
-            keep = wanted[np.minimum(np.searchsorted(wanted, gram), len(wanted) - 1)] == gram
+        found = []
+        for piece in pieces(docs.column("text"), PIECE_BYTES) if len(wanted) else ():
+            text, at, first, last, gram = anchors(piece)
+            keep = _among(gram, wanted)
             text, at, first, last, gram = (x[keep] for x in (text, at, first, last, gram))
-            own, merge = text + piece.first, gram % np.uint64(n_merges)
-            places = (ids[own], prints[own], first - piece.offsets[text], merge, at, first, last)
-            for doc, mark, start, m, a, f, z in zip(*(x.tolist() for x in places), strict=True):
-                # the suffix ends with the last string that has this anchor
-                found.setdefault(m, []).append((raw[a : z + SPAN], raw[f:a], doc, mark, start))
-        merges, packed = zip(*_run_rows(found), strict=True) if found else ((), ())
-        return pa.table({"merge": pa.array(merges, pa.int64()), "run": pa.array(packed, pa.binary())})
-
-    sent = blocks.groupBy("block").cogroup(repeated_anchors(blocks, n_merges).groupBy("block")).applyInArrow(runs, "merge long, run binary")
+            own = text + piece.first
+            places = np.stack([ids[own], prints[own], first - piece.offsets[text]], axis=1)
+            found.append((gram % np.uint64(n_merges), _contexts(piece, at, first, last), places))
+        rows = list(_run_rows(*map(np.concatenate, zip(*found, strict=True)))) if found else []
+        return pa.table([pa.array(c, f.type) for c, f in zip(list(zip(*rows, strict=True)) or [()] * len(_RUN), _RUN, strict=True)], schema=_RUN)
+
+    sent = blocks.groupBy("block").cogroup(repeated_anchors(blocks, n_merges).groupBy("block")).applyInArrow(runs, "merge long, suffixes long, places long, size long, run binary")
     return sent.groupBy("merge").applyInArrow(_resolve, "doc_id long, print long, start long, stop long")
 
 

@@ -31,8 +31,8 @@ class Piece(NamedTuple):
     offsets: np.ndarray  # where each text starts, and the end of the last
 
 
-def pieces(texts: pa.Array | pa.ChunkedArray) -> Iterator[Piece]:
-    """Consecutive rows of a string column; null texts are empty."""
+def pieces(texts: pa.Array | pa.ChunkedArray, size: int = PIECE_BYTES) -> Iterator[Piece]:
+    """Consecutive rows of a string column, about ``size`` bytes each; null texts are empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = pc.fill_null(texts, "").cast(pa.large_binary())
@@ -43,7 +43,7 @@ def pieces(texts: pa.Array | pa.ChunkedArray) -> Iterator[Piece]:
     data = np.frombuffer(content, np.uint8) if content is not None and content.size else np.zeros(0, np.uint8)
     at = 0
     while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + PIECE_BYTES, "right")) - 1)
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
         yield Piece(at, data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at])
         at = to
 

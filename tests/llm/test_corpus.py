@@ -215,6 +215,20 @@ def test_merge_of_front_coded_runs(n_runs):
     assert all(b[2] == shared_length(a[3], b[3], 0) for a, b in zip(merged, merged[1:]))
 
 
+def test_merge_compares_each_suffix_once(monkeypatch):
+    compared = []
+    monkeypatch.setattr(repeated_spans, "shared_length", lambda *x: compared.append(x) or shared_length(*x))
+    runs = [([0, 3], [b"abc", b"d"])] * 64
+    assert len(list(merge_runs(runs))) == len(compared) == 128
+
+
+def test_repeated_spans_beside_zero_bytes(spark):
+    passage = "".join(sentence(5, 30))[:60]
+    texts = [passage, f"\0{passage}\0\0", f"\0{passage}\0", f"{passage[:49]}\0", f"\0{passage[:49]}"]
+    rows = remove_repeated_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in rows} == {0: 0, 1: 60, 2: 62, 3: 0, 4: 50}
+
+
 def test_languages_are_told_apart(spark, no_docs):
     # made-up words in two alphabets' worth of letters
     word = lambda letters, r: "".join(r.choice(letters) for _ in range(5))
